@@ -10,9 +10,11 @@ from pagecast.sources.tables import (
 )
 from pagecast.sources.keyed import (
     compact_batches,
+    compact_table,
     read_latest,
     read_partitioned_range,
     write_batch,
+    write_batches,
     write_by_date,
     write_keyed,
 )
@@ -25,9 +27,11 @@ __all__ = [
     "read_table",
     "scratch_root",
     "compact_batches",
+    "compact_table",
     "read_latest",
     "read_partitioned_range",
     "write_batch",
+    "write_batches",
     "write_by_date",
     "write_keyed",
 ]

@@ -95,6 +95,28 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={int(batch_id)}"))
 
 
+def write_batches(batches: DataFrame, path: str) -> None:
+    """Write many upsert batches at once, each under its own ``batch_id=N`` folder.
+
+    Only the batch folders present in ``batches`` are replaced, so writing a batch again (a
+    replay) overwrites that batch and leaves the others alone.
+    """
+    (
+        batches.repartition(BATCH_COLUMN)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(path)
+    )
+
+
+def compact_table(spark: SparkSession, batches_path: str, keys: list[str], out_path: str) -> DataFrame:
+    """Compact a batch-upserted table into one row per key and rewrite it in the view layout."""
+    compacted = compact_batches(spark.read.parquet(batches_path), keys).drop(BATCH_COLUMN)
+    write_keyed(compacted, out_path, keys)
+    return spark.read.parquet(out_path)
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Resolve a batch-upserted table to one row per key, taken from its latest batch."""
     df = spark.read.parquet(path)
@@ -102,7 +124,9 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     latest = df.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
     )
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    return latest.select(
+        *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in batches.columns if c != batch_column]
+    )
 
 
 def compact_batches(batches: DataFrame, keys: list[str], batch_column: str = BATCH_COLUMN) -> DataFrame:
@@ -111,8 +135,10 @@ def compact_batches(batches: DataFrame, keys: list[str], batch_column: str = BAT
     The result does not depend on the order batches arrive in, and replaying a batch (the same
     rows under the same batch id) leaves it unchanged.
     """
-    values = [c for c in batches.columns if c not in keys]
+    values = [c for c in batches.columns if c not in keys and c != batch_column]
     latest = batches.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(batch_column)).alias("_row")
     )
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    return latest.select(
+        *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in batches.columns if c != batch_column]
+    )
