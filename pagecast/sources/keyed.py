@@ -119,14 +119,7 @@ def compact_table(spark: SparkSession, batches_path: str, keys: list[str], out_p
 
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Resolve a batch-upserted table to one row per key, taken from its latest batch."""
-    df = spark.read.parquet(path)
-    values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
-    latest = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
-    )
-    return latest.select(
-        *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in batches.columns if c != batch_column]
-    )
+    return compact_batches(spark.read.parquet(path), keys)
 
 
 def compact_batches(batches: DataFrame, keys: list[str], batch_column: str = BATCH_COLUMN) -> DataFrame:
@@ -139,6 +132,5 @@ def compact_batches(batches: DataFrame, keys: list[str], batch_column: str = BAT
     latest = batches.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(batch_column)).alias("_row")
     )
-    return latest.select(
-        *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in batches.columns if c != batch_column]
-    )
+    ordered = [c for c in batches.columns if c != batch_column]
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in ordered])
