@@ -98,7 +98,9 @@ def user_window_totals(user_hourly: DataFrame, name_column: str = "user_name") -
     )
 
 
-TOP_USERS_ORDER = [F.desc("pages_created"), F.asc("first_hour"), F.asc("user_id")]
+def top_users_order() -> list[Column]:
+    """Most pages first, then the user active earliest in the window, then user id as text."""
+    return [F.desc("pages_created"), F.asc("first_hour"), F.asc("user_id")]
 
 
 def top_users_report(user_hourly: DataFrame, now=None, hours: int = 6, k: int = 20) -> DataFrame:
@@ -109,8 +111,8 @@ def top_users_report(user_hourly: DataFrame, now=None, hours: int = 6, k: int =
     """
     start, end = report_window(now, hours)
     totals = user_window_totals(in_window(user_hourly, "time_window_start", start, end))
-    top = totals.orderBy(*TOP_USERS_ORDER).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*TOP_USERS_ORDER)))
+    top = totals.orderBy(*top_users_order()).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*top_users_order())))
     return ranked.select(
         F.col("rank").cast("int").alias("rank"),
         "user_id",
