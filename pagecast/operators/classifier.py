@@ -52,11 +52,18 @@ def bot_flag_classifier(records: DataFrame, prior_weight: float = 1.0) -> DataFr
     flagged = features.filter((F.col("flagged_bot") + F.col("flagged_human")) > 0).withColumn(
         "label", (F.col("flagged_bot") >= F.col("flagged_human")).cast("double")
     )
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(assembler.transform(flagged))
-    targets = assembler.transform(features.filter(F.col("unflagged") > 0))
-    scored = model.transform(targets).withColumn(
-        "_p", vector_to_array("probability")[1]
-    )
+    targets = features.filter(F.col("unflagged") > 0)
+    classes = [r["label"] for r in flagged.select("label").distinct().collect()]
+    if len(classes) == 2:
+        model = LogisticRegression(maxIter=50, regParam=0.01).fit(assembler.transform(flagged))
+        scored = model.transform(assembler.transform(targets)).withColumn(
+            "_p", vector_to_array("probability")[1]
+        )
+    else:
+        # Without both kinds of flagged users there is nothing to learn: every user gets the
+        # one label seen, or an even prior when no user is flagged.
+        prior = classes[0] if classes else 0.5
+        scored = targets.withColumn("_p", F.lit(float(prior)))
     flags = F.col("flagged_bot") + F.col("flagged_human")
     score = (F.col("flagged_bot") + F.lit(prior_weight) * F.col("_p")) / (flags + F.lit(prior_weight))
     # An even split of a user's own flags counts as a bot, whatever the model says.
