@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagecast.functions.times import parse_reference_time
+from pagecast.functions.times import parse_reference_time, report_window
 from pagecast.schemas import EVENT_FIELDS
 from pagecast.operators import classifier, ingest, quality, reports, requests, sketches, views
 from pagecast.sources.keyed import read_partitioned_range, write_by_date, write_keyed
@@ -167,6 +167,20 @@ def domain_hourly_pages_in_range(
     return rows.select("hour_window_start", "domain", "page_count")
 
 
+def pages_by_hour_from_store(
+    spark: SparkSession, tables_dir: str, now: str = REPORT_NOW, hours: int = REPORT_HOURS
+) -> DataFrame:
+    """The pages-by-hour report served from the date-partitioned stored view.
+
+    This is how a deployment answers the report: the view is stored once, and the report reads
+    only the dates of its window (partition pruning) instead of scanning the event log.
+    """
+    path = _store_hourly_by_date(spark, tables_dir)
+    start, end = report_window(now, hours)
+    hourly = read_partitioned_range(spark, path, "hour_window_start", start, end)
+    return reports.pages_by_hour_report(hourly, now, hours)
+
+
 def domain_hourly_pages_as_of(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The per-site hourly counts as the live view held them at log time ``as_of``."""
     table = read_table(spark, tables_dir, "page_creations")

@@ -129,3 +129,11 @@ def test_view_laws(spark, tables):
     activity = batch.user_activity(spark, tables)
     joined = activity.join(by_name, ["time_window_start", "user_id"], "full")
     assert joined.filter("n is null or page_count is null or n != page_count").count() == 0
+
+
+def test_report_from_stored_view_equals_report_from_log(spark, tables):
+    from tests.compare import spark_rows
+
+    assert spark_rows(batch.pages_by_hour_from_store(spark, tables)) == spark_rows(
+        batch.pages_by_hour_report(spark, tables)
+    )
