@@ -49,17 +49,17 @@ def log_order() -> Column:
 def scratch_root(spark: SparkSession) -> str:
     """A fresh folder for a job's intermediate tables and checkpoints.
 
-    It is a new sub-folder of the cluster's shared ``spark.checkpoint.dir``. A local session
-    without that setting gets a fresh temporary folder, which it then also uses as its
-    checkpoint folder; a cluster session without it is an error, since a machine-local folder
-    would not survive the loss of an executor.
+    It is a new sub-folder of the cluster's shared ``spark.checkpoint.dir`` (or of the context's
+    checkpoint folder). A local session without either gets a fresh temporary folder, which also
+    becomes its context's checkpoint folder; a cluster session without one is an error, since a
+    machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
         root = tempfile.mkdtemp(prefix="pagecast-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return os.path.join(root, f"run-{uuid.uuid4().hex[:12]}")
