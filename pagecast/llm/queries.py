@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagecast.llm import substring_dedup, token_files, url_filter
+from pagecast.llm import quality, quality_rules, substring_dedup, token_files, toxicity, url_filter
 from pagecast.llm.tokens import tokenizer_file
 from pagecast.sources import read_table, scratch_root
 
@@ -16,6 +16,8 @@ URL_RULES = [
     url_filter.Rule("org", "/fr/", False),
 ]
 END_OF_TEXT = 2
+#: Columns of the labels table, in the order of the chain; the last one is the verdict.
+TOXICITY_CHAIN = ["quality", "toxic"]
 
 
 def filtered_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +37,23 @@ def without_earlier_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the passages of 13 words or more that an earlier document holds."""
     kept = substring_dedup.earlier_passages(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, judged by a chain that first asks for its quality."""
+    docs = read_table(spark, tables_dir, "documents")
+    chain = toxicity.fit_chain(docs, read_table(spark, tables_dir, "labels"), TOXICITY_CHAIN)
+    scores = toxicity.score_toxicity(docs.select("doc_id", "text"), chain).drop("text")
+    return scores.withColumn("toxic", ~F.col("kept"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality from its text, its source, and the source's part in its language."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return quality.score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document judged by quality rules whose cutoffs are certified for its language."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return quality_rules.judge_quality(docs, labels, stratum=F.col("lang"))

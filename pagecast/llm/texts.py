@@ -17,6 +17,8 @@ CHUNK_BYTES = 2 << 20
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
+#: White space and all other ASCII characters but letters and digits.
+_IS_MARK = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -89,13 +91,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BY
 
 
 class Words:
-    """The words of a string column: byte ranges, and the first word of each row."""
+    """The words of a string column: byte ranges, and the first word of each row.
 
-    def __init__(self, column: pa.Array):
+    With ``plain``, ASCII punctuation also separates words and belongs to none.
+    """
+
+    def __init__(self, column: pa.Array, plain: bool = False):
         self.data, self.offsets = text_buffer(column)
         size = len(self.data)
         inside = np.zeros(size + 2, dtype=bool)
-        inside[1:-1] = ~_IS_SPACE[self.data]
+        inside[1:-1] = ~(_IS_MARK if plain else _IS_SPACE)[self.data]
         opens = inside[1:-1] & ~inside[:-2]
         closes = inside[1:-1] & ~inside[2:]
         edges = self.offsets[(self.offsets > 0) & (self.offsets < size)]
@@ -112,8 +117,16 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """A fingerprint of each word; ``lower`` folds A-Z."""
-        values = _BYTE_VALUE[_LOWER] if lower else _BYTE_VALUE
-        return Running(values[self.data]).stretches(self.starts, self.ends)
+        return self._running(lower).stretches(self.starts, self.ends)
+
+    def stems(self, size: int) -> np.ndarray:
+        """Fingerprints of all words in lower case, then of their first ``size`` bytes."""
+        running = self._running(True)
+        ends = np.minimum(self.starts + size, self.ends)
+        return np.concatenate([running.stretches(self.starts, self.ends), running.stretches(self.starts, ends) ^ np.uint64(size)])
+
+    def _running(self, lower: bool) -> Running:
+        return Running((_BYTE_VALUE[_LOWER] if lower else _BYTE_VALUE)[self.data])
 
     def phrases(self, n: int, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Fingerprint, first word and row of each run of ``n`` words within one row."""
