@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagecast.llm import quality, quality_rules, substring_dedup, token_files, toxicity, url_filter
+from pagecast.llm import near_dedup, quality, quality_rules, substring_dedup, token_files, toxicity, url_filter
 from pagecast.llm.tokens import tokenizer_file
 from pagecast.sources import read_table, scratch_root
 
@@ -57,3 +57,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document judged by quality rules whose cutoffs are certified for its language."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     return quality_rules.judge_quality(docs, labels, stratum=F.col("lang"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by shingles of four words."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), words=4)
