@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagecast.llm import near_dedup, quality, quality_rules, substring_dedup, token_files, toxicity, url_filter
+from pagecast.llm import decontamination, near_dedup, packing, quality, quality_rules, substring_dedup, token_files, toxicity, url_filter
+from pagecast.llm.storage import stored
 from pagecast.llm.tokens import tokenizer_file
 from pagecast.sources import read_table, scratch_root
 
@@ -16,6 +17,7 @@ URL_RULES = [
     url_filter.Rule("org", "/fr/", False),
 ]
 END_OF_TEXT = 2
+SEQUENCE_TOKENS = 1024
 #: Columns of the labels table, in the order of the chain; the last one is the verdict.
 TOXICITY_CHAIN = ["quality", "toxic"]
 
@@ -62,3 +64,22 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates, by shingles of four words."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), words=4)
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that each document holds at least half of, in whatever order."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark")).drop("text")
+    return found.withColumn("contaminated", ~F.col("kept"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 1,024 tokens."""
+    return packed_pieces(read_table(spark, tables_dir, "documents"))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Cut and pack documents; their ids are told by a checksum."""
+    pieces = packing.cut_documents(docs, tokenizer_file(), 0, SEQUENCE_TOKENS)
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack_pieces(stored(pieces), SEQUENCE_TOKENS)

@@ -12,18 +12,25 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pagecast.llm.texts import Words, covered, packed, slices, unpacked
+from pagecast.llm.texts import Words, covered, mix, packed, slices, unpacked
 
 #: Text whose phrases one index block holds, about 4 million phrases.
 BLOCK_BYTES = 24 << 20
 #: Phrases that a task gathers before it sends them to the blocks.
 RUN_PHRASES = 2_000_000
 
+_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+_PARSED = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string()), ("spans", pa.list_(_SPAN))])
 
-def earlier_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 13) -> DataFrame:
+
+def earlier_passages(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 13, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Remove each word in a phrase of ``words`` words that a document with a smaller id holds.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (the kept
@@ -32,9 +39,11 @@ def earlier_passages(docs: DataFrame, id_column: str = "doc_id", text_column: st
     row without an id is kept whole and is no source; rows that share an id are no source for each
     other. Ids are integers.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    extra = [c for c in carry if c not in _PARSED.names]
+    carried = [F.col(c).alias(f"_{k}") for k, c in enumerate(extra)]
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), *carried)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, -(-size // BLOCK_BYTES))
+    blocks = _prime(-(-size // BLOCK_BYTES))
 
     def send(batches):
         prints, ids, many = [], [], 0
@@ -49,13 +58,27 @@ def earlier_passages(docs: DataFrame, id_column: str = "doc_id", text_column: st
         if many:
             yield _run(np.concatenate(prints), np.concatenate(ids), blocks)
 
-    index = docs.filter("doc_id is not null and text is not null").mapInArrow(
+    index = docs.select("doc_id", "text").filter("doc_id is not null and text is not null").mapInArrow(
         send, "block int, settled boolean, ids binary, counts binary, phrases binary"
     )
-    known = index.groupBy("block").applyInArrow(_known_earlier, "doc_id long, phrases binary")
-    known = known.groupBy("doc_id").agg(F.collect_list("phrases").alias("phrases"))
-    schema = "doc_id long, n_words long, n_removed long, kept_text string, spans array<struct<start: long, end: long>>"
-    return docs.join(known, "doc_id", "left").mapInArrow(lambda batches: _parsed(batches, words), schema)
+    known = index.groupBy("block").applyInArrow(lambda block: _known_earlier(block, blocks), "home int, ids binary, counts binary, phrases binary")
+    # Answers meet their documents in as many groups as there are blocks, so that they travel in
+    # large rows. Documents without an id, which get no answers, are spread by their text.
+    home = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(blocks)).cast("int")
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string, spans array<struct<start: long, end: long>>")
+    for k in range(len(extra)):
+        schema = schema.add(docs.schema[f"_{k}"])
+    parsed = docs.withColumn("home", home).groupBy("home").cogroup(known.groupBy("home"))
+    parsed = parsed.applyInArrow(lambda own, found: _parsed(own, found, words, len(extra)), schema)
+    return parsed.withColumnsRenamed({f"_{k}": c for k, c in enumerate(extra)})
+
+
+def _prime(least: int) -> int:
+    """The first prime from ``least`` on; ids that are multiples of a round number spread over it."""
+    n = max(2, least)
+    while any(n % k == 0 for k in range(2, int(n**0.5) + 1)):
+        n += 1
+    return n
 
 
 def _run(prints: np.ndarray, ids: np.ndarray, blocks: int) -> pa.RecordBatch:
@@ -71,65 +94,70 @@ def _run(prints: np.ndarray, ids: np.ndarray, blocks: int) -> pa.RecordBatch:
     fresh = new_print | np.concatenate(([True], ids[1:] != ids[:-1]))
     prints, ids, settled = prints[fresh], ids[fresh], ~new_print[fresh]
     spread = np.where(settled, ids.astype(np.uint64), prints >> np.uint64(20))
-    block = (spread % np.uint64(blocks)).astype(np.int64) * 2 + settled
-    order = np.lexsort((ids, block))
-    prints, ids, block = prints[order], ids[order], block[order]
-    new_row = np.concatenate(([True], block[1:] != block[:-1]))
-    heads = np.flatnonzero(new_row | np.concatenate(([True], ids[1:] != ids[:-1])))
-    rows = np.flatnonzero(new_row)
-    edges = np.append(rows, len(block))
-    head_edges = np.searchsorted(heads, edges)
+    rows, *columns = _rows((spread % np.uint64(blocks)).astype(np.int64) * 2 + settled, ids, prints)
     return pa.RecordBatch.from_arrays(
-        [
-            pa.array((block[rows] >> 1).astype(np.int32)),
-            pa.array((block[rows] & 1).astype(bool)),
-            packed(ids[heads], head_edges),
-            packed(np.diff(np.append(heads, len(block))).astype(np.int32), head_edges),
-            packed(prints, edges),
-        ],
+        [pa.array((rows >> 1).astype(np.int32)), pa.array((rows & 1).astype(bool)), *columns],
         ["block", "settled", "ids", "counts", "phrases"],
     )
 
 
-def _known_earlier(block: pa.Table) -> pa.Table:
+def _rows(key: np.ndarray, ids: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, pa.Array, pa.Array, pa.Array]:
+    """Phrases in one row per key: the keys, and each one's documents, their phrases' numbers, and
+    the phrases."""
+    order = np.lexsort((ids, key))
+    key, ids, prints = key[order], ids[order], prints[order]
+    new = np.ones(len(key), dtype=bool)
+    new[1:] = key[1:] != key[:-1]
+    rows = np.flatnonzero(new)
+    new[1:] |= ids[1:] != ids[:-1]
+    heads = np.flatnonzero(new)
+    edges = np.append(rows, len(key))
+    of_heads = np.searchsorted(heads, edges)
+    counts = np.diff(np.append(heads, len(key))).astype(np.int32)
+    return key[rows], packed(ids[heads], of_heads), packed(counts, of_heads), packed(prints, edges)
+
+
+def _known_earlier(block: pa.Table, homes: int) -> pa.Table:
     """The phrases of each document that a document with a smaller id holds, within one block."""
     ids = np.repeat(unpacked(block["ids"], np.int64), unpacked(block["counts"], np.int32))
     prints = unpacked(block["phrases"], np.uint64)
-    sizes = [len(x.as_py()) // 8 for x in block["phrases"]]
-    settled = np.repeat(block["settled"].to_numpy(zero_copy_only=False), sizes)
+    sizes = pc.binary_length(block["phrases"]).to_numpy() // 8
+    settled = np.repeat(block["settled"].to_numpy(), sizes)
     asks = np.flatnonzero(~settled)
     order = asks[np.argsort(prints[asks])]
     if len(order):
         heads = np.flatnonzero(np.concatenate(([True], prints[order][1:] != prints[order][:-1])))
         least = np.minimum.reduceat(ids[order], heads)
         settled[order] = ids[order] > np.repeat(least, np.diff(np.append(heads, len(order))))
-    prints, ids = prints[settled], ids[settled]
-    order = np.argsort(ids, kind="stable")
-    prints, ids = prints[order], ids[order]
-    heads = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else np.zeros(0, dtype=np.int64)
-    return pa.table({"doc_id": pa.array(ids[heads]), "phrases": packed(prints, np.append(heads, len(ids)))})
+    rows, *columns = _rows(ids[settled] % homes, ids[settled], prints[settled])
+    return pa.table([pa.array(rows.astype(np.int32)), *columns], ["home", "ids", "counts", "phrases"])
 
 
-def _parsed(batches, words: int):
-    for batch in slices(batches, "text"):
+def _parsed(docs: pa.Table, known: pa.Table, words: int, extra: int) -> pa.Table:
+    """The documents of one home without the words of their factors."""
+    owner = np.repeat(unpacked(known["ids"], np.int64), unpacked(known["counts"], np.int32))
+    found = np.sort(_owned(unpacked(known["phrases"], np.uint64), owner))
+    out = []
+    for batch in slices(docs.to_batches(), "text"):
         text = Words(batch.column("text"))
-        known = batch.column("phrases")
         remove = np.zeros(len(text.starts), dtype=bool)
-        if known.null_count < len(known):
+        if len(found):
             prints, at, row = text.phrases(words)
-            # A phrase counts for the document it was found for, so the row is part of the key.
-            sizes = [sum(map(len, x)) // 8 if x else 0 for x in known.to_pylist()]
-            lists = known.flatten()
-            found = unpacked(lists, np.uint64)
-            hit = _members(prints, row, found, np.repeat(np.arange(len(sizes)), sizes))
-            remove = covered(at[hit], words, len(remove))
-        yield _removed(batch.column("doc_id"), text, remove)
+            # A row without an id has no factors: its phrases carry an id that no document has.
+            ids = batch.column("doc_id").fill_null(-(1 << 63)).to_numpy()[row]
+            asked = _owned(prints, ids)
+            place = np.minimum(np.searchsorted(found, asked), len(found) - 1)
+            remove = covered(at[found[place] == asked], words, len(remove))
+        out.append(_removed(batch.column("doc_id"), text, remove))
+    found = pa.Table.from_batches(out, _PARSED)
+    for k in range(extra):
+        found = found.append_column(f"_{k}", docs[f"_{k}"])
+    return found
 
 
-def _members(prints: np.ndarray, row: np.ndarray, found: np.ndarray, found_row: np.ndarray) -> np.ndarray:
-    """Which (print, row) pairs are among the found ones."""
-    salt = np.uint64(0xD6E8FEB86659FD93)
-    return np.isin(prints + row.astype(np.uint64) * salt, found + found_row.astype(np.uint64) * salt)
+def _owned(prints: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Fingerprints of phrases together with their document."""
+    return mix(prints + ids.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
 def _removed(ids: pa.Array, text: Words, remove: np.ndarray) -> pa.RecordBatch:
@@ -144,11 +172,11 @@ def _removed(ids: pa.Array, text: Words, remove: np.ndarray) -> pa.RecordBatch:
     gone = np.concatenate(([0], np.cumsum(remove)))[text.first]
     return pa.RecordBatch.from_arrays(
         [
-            ids,
+            ids.cast(pa.int64()),
             pa.array(text.counts),
             pa.array(np.diff(gone)),
             text.joined(~remove),
             pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, text.first).astype(np.int32)), spans),
         ],
-        ["doc_id", "n_words", "n_removed", "kept_text", "spans"],
+        schema=_PARSED,
     )
