@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagecast.llm import decontamination, near_dedup, packing, quality, quality_rules, substring_dedup, token_files, toxicity, url_filter
+from pagecast.llm import decontamination, near_dedup, packing, quality, quality_rules, substring_dedup, suffix_dedup, token_files, toxicity, url_filter
 from pagecast.llm.storage import stored
 from pagecast.llm.tokens import tokenizer_file
 from pagecast.sources import read_table, scratch_root
@@ -83,3 +83,9 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     pieces = packing.cut_documents(docs, tokenizer_file(), 0, SEQUENCE_TOKENS)
     pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack_pieces(stored(pieces), SEQUENCE_TOKENS)
+
+
+def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the strings of 400 bytes that occur more than once in the corpus."""
+    kept = suffix_dedup.repeated_strings(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -37,7 +37,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
 def _power(base: int, n: int) -> np.ndarray:
@@ -126,7 +126,7 @@ class Words:
         return np.concatenate([running.stretches(self.starts, self.ends), running.stretches(self.starts, ends) ^ np.uint64(size)])
 
     def _running(self, lower: bool) -> Running:
-        return Running((_BYTE_VALUE[_LOWER] if lower else _BYTE_VALUE)[self.data])
+        return Running((BYTE_VALUE[_LOWER] if lower else BYTE_VALUE)[self.data])
 
     def phrases(self, n: int, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Fingerprint, first word and row of each run of ``n`` words within one row."""
