@@ -24,11 +24,11 @@ from pagecast.llm.texts import BYTE_VALUE, Running, packed, slices, text_buffer,
 #: Bytes of an anchor's own string.
 ANCHOR = 64
 #: Positions whose anchors are found at once; their places fit the low bits of a sort key.
-SEGMENT = 1 << 21
-PLACE_BITS = 22
+SEGMENT = 1 << 20
+PLACE_BITS = 21
 #: Text whose suffixes one group of runs holds, and text of one run.
-BLOCK_BYTES = 12 << 20
-RUN_BYTES = 8 << 20
+BLOCK_BYTES = 10 << 20
+RUN_BYTES = 3 << 20
 #: Suffixes of one anchor that a task merges at most; more are dealt into pairs of blocks.
 ANCHOR_SUFFIXES = 20_000
 
