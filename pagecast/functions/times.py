@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 # An ISO 8601 date-time: date, "T" or a space, time with an optional fraction of a second, then
 # optionally "Z" or a +hh:mm / -hh:mm offset.
-ISO_8601_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_8601_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400

@@ -310,3 +310,12 @@ def answer_bot_pages_requests(parsed: DataFrame, records: DataFrame) -> DataFram
     )
     joined = windows.join(totals, "window_start")
     return joined.select("request_id", "domain", "created_by_bots")
+
+
+def answer_domains_requests(api_requests: DataFrame, domains: DataFrame) -> DataFrame:
+    """One row per request for the site list and site: ``request_id, domain, position``, the
+    positions from 1 in code-point order. Query and client make no difference."""
+    listed = domains.agg(F.sort_array(F.collect_set("domain")).alias("domains"))
+    asked = api_requests.filter(F.col("path") == "/api/domains")
+    rows = asked.select("request_id", F.posexplode(listed.scalar()).alias("place", "domain"))
+    return rows.select("request_id", "domain", (F.col("place") + 1).alias("position"))

@@ -38,19 +38,19 @@ def approx_top_users(
     Candidates come from one pass of Spark's frequent-items summary at ``candidate_support``
     (at most ``1 / candidate_support`` ids, so the list has a fixed bound). Only the candidates'
     rows are then counted exactly after removing copies; the total is an exact record count.
-    Copies at most double a user's raw frequency against the total, so a user at or above
-    ``share`` of records has a raw frequency above the support and is never missed.
+    The summary reads one row per record, so a user at or above ``share`` of them is never missed,
+    however often a landing was replayed.
     """
-    users = page_creations.filter(F.col("user_id").isNotNull())
+    users = log_records(page_creations.filter(F.col("user_id").isNotNull()), ["user_id"])
     summary = users.stat.freqItems(["user_id"], support=candidate_support).collect()
     candidates = [u for u in summary[0][0] if u is not None] if summary else []
     spark = page_creations.sparkSession
     if not candidates:
         return spark.createDataFrame([], "user_id string, estimated_count bigint")
     # The exact record total is one number; it becomes a constant of the threshold filter.
-    total = log_records(users, ["user_id"]).count()
+    total = users.count()
     counts = (
-        log_records(users.filter(F.col("user_id").isin(candidates)), ["user_id"])
+        users.filter(F.col("user_id").isin(candidates))
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("estimated_count"))
     )

@@ -214,6 +214,9 @@ VIEW_INPUTS = {
     "page_by_id": ["page_id", "domain", "page_title", "log_time"],
 }
 
+# Views that take only the first or last record of each key.
+ORDERED_VIEWS = {"domain_first_page", "pages_by_user", "page_by_id"}
+
 # Primary keys of the stored views.
 VIEW_KEYS = {
     "domain_hourly_pages": ["hour_window_start", "domain"],

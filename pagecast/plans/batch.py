@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pagecast.functions.times import parse_reference_time, report_window
 from pagecast.schemas import EVENT_FIELDS
 from pagecast.operators import classifier, ingest, quality, reports, requests, sketches, views
-from pagecast.sources.keyed import read_partitioned_range, write_by_date, write_keyed
-from pagecast.sources.tables import log_records, read_table, scratch_root
+from pagecast.sources.keyed import read_by_date, read_partitioned_range, write_by_date, write_keyed
+from pagecast.sources.keyed import replace_hours as rewrite_hours
+from pagecast.sources.tables import LOG_POSITION, log_records, read_table, scratch_root
 
 # Reference time and window length of the packaged reports.
 REPORT_NOW = "2024-05-15T10:20:00Z"
@@ -32,6 +33,9 @@ RANGE_START = "2024-05-10T00:00:00Z"
 RANGE_END = "2024-05-13T00:00:00Z"
 AS_OF = "2024-05-10T12:00:00Z"
 PREVIEW_ROWS = 10
+# Hours that are rewritten without the pages of a runaway bot.
+REPLACED_START = "2024-05-14T18:00:00Z"
+REPLACED_END = "2024-05-15T09:00:00Z"
 
 
 def page_records(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -40,7 +44,11 @@ def page_records(spark: SparkSession, tables_dir: str, columns: list[str]) -> Da
 
 
 def _view_records(spark: SparkSession, tables_dir: str, view: str) -> DataFrame:
-    return page_records(spark, tables_dir, views.VIEW_INPUTS[view])
+    columns = views.VIEW_INPUTS[view]
+    if view in views.ORDERED_VIEWS:
+        # A copy of a record cannot change which record is first or last.
+        return read_table(spark, tables_dir, "page_creations").select(*columns, *LOG_POSITION)
+    return page_records(spark, tables_dir, columns)
 
 
 def _store(spark: SparkSession, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
@@ -153,7 +161,23 @@ def _store_hourly_by_date(spark: SparkSession, tables_dir: str) -> str:
 def store_domain_hourly_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the per-site hourly counts partitioned by UTC date, ordered by hour and site."""
     path = _store_hourly_by_date(spark, tables_dir)
-    return spark.read.parquet(path).select("date", "hour_window_start", "domain", "page_count")
+    return _read_hourly(spark, path)
+
+
+def _read_hourly(spark: SparkSession, path: str) -> DataFrame:
+    return read_by_date(spark, path, "hour_window_start").select("date", "hour_window_start", "domain", "page_count")
+
+
+def replace_hours(
+    spark: SparkSession, tables_dir: str, start: str = REPLACED_START, end: str = REPLACED_END, without_user: str = LOOKUP_USER
+) -> DataFrame:
+    """Rewrite a range of hours of the stored per-site counts without one user's pages."""
+    path = _store_hourly_by_date(spark, tables_dir)
+    records = page_records(spark, tables_dir, ["domain", "created_at", "user_id"])
+    others = records.filter(~F.col("user_id").eqNullSafe(F.lit(without_user)))
+    hours = (parse_reference_time(start), parse_reference_time(end))
+    rewrite_hours(views.domain_hourly_pages(others), path, "hour_window_start", ["hour_window_start", "domain"], *hours)
+    return _read_hourly(spark, path)
 
 
 def domain_hourly_pages_in_range(
@@ -387,6 +411,12 @@ def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.request_windows(_parsed_requests(spark, tables_dir))
 
 
+def answer_domains_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged request for the site list with the sorted list of known sites."""
+    sites = views.known_domains(read_table(spark, tables_dir, "page_creations").select("domain", "page_id"))
+    return requests.answer_domains_requests(read_table(spark, tables_dir, "api_requests"), sites)
+
+
 def answer_page_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.answer_page_requests(
         _parsed_requests(spark, tables_dir), _view_records(spark, tables_dir, "page_by_id")

@@ -11,8 +11,10 @@ from pagecast.sources.tables import (
 from pagecast.sources.keyed import (
     compact_batches,
     compact_table,
+    read_by_date,
     read_latest,
     read_partitioned_range,
+    replace_hours,
     write_batch,
     write_batches,
     write_by_date,
@@ -28,8 +30,10 @@ __all__ = [
     "scratch_root",
     "compact_batches",
     "compact_table",
+    "read_by_date",
     "read_latest",
     "read_partitioned_range",
+    "replace_hours",
     "write_batch",
     "write_batches",
     "write_by_date",

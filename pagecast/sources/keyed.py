@@ -16,12 +16,14 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagecast.functions.times import utc_date
 
 BATCH_COLUMN = "batch_id"
+# The partition below the date in hourly tables: 0 to 23, UTC.
+HOUR_OF_DAY = "hour_of_day"
 
 
 def write_keyed(
@@ -33,11 +35,11 @@ def write_keyed(
 ) -> None:
     """Write a view clustered by its keys and sorted within each file by ``sort_by``.
 
-    Hash-partitioning on the keys puts all rows of a key in one file, and the sort gives point
-    lookups tight Parquet row-group statistics.
+    Ranges of the keys keep the rows of a partition key in neighbouring files, split where one has
+    many, and the sort gives point lookups tight Parquet row-group statistics.
     """
     (
-        df.repartition(*keys)
+        df.repartitionByRange(*keys)
         .sortWithinPartitions(*(sort_by or keys))
         .write.mode(mode)
         .parquet(path)
@@ -51,23 +53,58 @@ def write_by_date(
     sort_by: list[str],
     date_column: str = "date",
 ) -> None:
-    """Write an hourly view partitioned by UTC date, rows ordered by ``sort_by`` in each date.
+    """Write an hourly view partitioned by UTC date and hour of the day, ordered by ``sort_by``.
 
-    Existing dates that the new rows do not touch are kept (dynamic partition overwrite), so
-    rewriting an hour's date replaces just that date's rows. Reads of an hour range prune to
-    their dates.
+    Hours that the new rows do not touch are kept (dynamic partition overwrite). Rows are dealt by
+    range, so a large hour is written by several tasks. Reads of an hour range prune to their dates.
     """
     dated = df if date_column in df.columns else df.withColumn(date_column, utc_date(hour_column))
+    _write_hours(dated.withColumn(HOUR_OF_DAY, _hour_of_day(F.col(hour_column))), path, sort_by, date_column)
+
+
+def _hour_of_day(hour_start: Column) -> Column:
+    return (F.pmod(F.unix_seconds(hour_start), F.lit(86400)) / 3600).cast("int")
+
+
+def _write_hours(df: DataFrame, path: str, sort_by: list[str], date_column: str) -> None:
+    order = list(dict.fromkeys([date_column, HOUR_OF_DAY, *sort_by]))
     (
-        dated.repartition(date_column)
-        .sortWithinPartitions(date_column, *sort_by)
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_column)
+        .partitionBy(date_column, HOUR_OF_DAY)
         .parquet(path)
     )
 
 
+def replace_hours(
+    df: DataFrame,
+    path: str,
+    hour_column: str,
+    sort_by: list[str],
+    start: datetime,
+    end: datetime,
+    date_column: str = "date",
+) -> None:
+    """Replace the hours ``start <= hour < end`` of a table that :func:`write_by_date` wrote.
+
+    Other hours stay as they are. An hour for which ``df`` has no rows is emptied: it gets one row
+    whose hour is null, which readers leave out.
+    """
+    hours = df.sparkSession.range(int(start.timestamp()), int(end.timestamp()), 3600)
+    hours = hours.select(F.timestamp_seconds("id").alias("_hour"))
+    chosen = df.filter((F.col(hour_column) >= F.lit(start)) & (F.col(hour_column) < F.lit(end)))
+    every = hours.join(chosen, F.col("_hour") == F.col(hour_column), "left")
+    every = every.withColumns({date_column: utc_date("_hour"), HOUR_OF_DAY: _hour_of_day(F.col("_hour"))})
+    _write_hours(every.drop("_hour"), path, sort_by, date_column)
+
+
+def read_by_date(spark: SparkSession, path: str, hour_column: str) -> DataFrame:
+    """All rows of an hourly table that :func:`write_by_date` wrote."""
+    return spark.read.parquet(path).filter(F.col(hour_column).isNotNull()).drop(HOUR_OF_DAY)
+
+
 def read_partitioned_range(
     spark: SparkSession,
     path: str,
@@ -80,7 +117,7 @@ def read_partitioned_range(
 
     The date predicate prunes partitions; the hour predicate is pushed to the Parquet scan.
     """
-    df = spark.read.parquet(path)
+    df = read_by_date(spark, path, hour_column)
     first_day = F.lit(start.date()) if start < end else F.lit(end.date())
     return df.filter(
         (F.col(date_column) >= first_day)

@@ -13,8 +13,9 @@ Sinks:
   batch wrote, so a row never changes once written.
 
 Copies of log records (a replayed landing repeats rows with the same position and log time) are
-removed by a streaming de-duplication keyed on the position and bounded by a watermark on log
-time, so its state holds only the recent positions.
+removed by a streaming de-duplication keyed on the position. Log partitions may lag behind each
+other by any time, so positions are remembered without a bound unless the caller sets one; keep that
+state in RocksDB (``spark.sql.streaming.stateStore.providerClass``) when the log is long.
 """
 
 from __future__ import annotations
@@ -24,16 +25,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pagecast.functions.times import parse_event_time
 from pagecast.operators import ingest, views
 from pagecast.sources.keyed import BATCH_COLUMN, read_latest, write_batch
 from pagecast.sources.tables import LOG_POSITION
 
-# How far behind the newest log time a copy of a record may still arrive.
-COPY_LATENESS = "1 hour"
-
 
 def read_landing(
     spark: SparkSession, landing_dir: str, schema: StructType, max_files: int | None = None
@@ -45,12 +43,16 @@ def read_landing(
     return reader.parquet(os.path.join(landing_dir, "*"))
 
 
-def drop_log_copies(stream: DataFrame, lateness: str = COPY_LATENESS) -> DataFrame:
-    """One row per log position; copies share position and log time, so the state of seen
-    positions is evicted once the log-time watermark passes them."""
-    return stream.withWatermark("log_time", lateness).dropDuplicates(
-        [*LOG_POSITION, "log_time"]
-    )
+def drop_log_copies(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """One row per log position.
+
+    With ``lateness``, positions are forgotten once the newest log time is so far ahead; records
+    that arrive later than that are then dropped, also those never seen before. Set it only where
+    no log partition can lag that much.
+    """
+    if lateness is None:
+        return stream.dropDuplicates(list(LOG_POSITION))
+    return stream.withWatermark("log_time", lateness).dropDuplicates([*LOG_POSITION, "log_time"])
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -139,7 +141,9 @@ def _first_seen_writer(table_dir: str, keys: list[str]):
         spark = batch.sparkSession
         fresh = views.domain_first_page(batch)
         if os.path.isdir(table_dir) or _exists(spark, table_dir):
-            earlier = spark.read.parquet(table_dir).filter(F.col(BATCH_COLUMN) < batch_id)
+            # The schema is given, as a first batch that failed leaves a folder without data.
+            schema = StructType([*fresh.schema.fields, StructField(BATCH_COLUMN, LongType())])
+            earlier = spark.read.schema(schema).parquet(table_dir).filter(F.col(BATCH_COLUMN) < batch_id)
             fresh = fresh.join(earlier.select(*keys), keys, "left_anti")
         write_batch(fresh, table_dir, batch_id)
 

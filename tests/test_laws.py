@@ -122,8 +122,8 @@ def test_view_laws(spark, tables):
     first = {r["domain"] for r in batch.domain_first_page(spark, tables).collect()}
     counts = {r["domain"]: r["page_count"] for r in batch.page_count_by_domain(spark, tables).collect()}
     assert first == set(counts)
-    compacted = {r["domain"]: r["page_count"] for r in batch.page_count_by_domain(spark, tables).collect()}
-    assert compacted == counts
+    known = {r["domain"] for r in batch.list_domains(spark, tables).collect()}
+    assert known == set(counts) and min(counts.values()) > 0
     by_name = batch.user_activity_by_name(spark, tables).groupBy("time_window_start", "user_id").agg(
         F.sum("page_count").alias("n"))
     activity = batch.user_activity(spark, tables)
