@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagecast.llm.texts import mix
+
 #: Share of keys that levels after the first let through by mistake.
 LATER_RATE = 0.5
 
@@ -66,9 +68,10 @@ class Cascade:
 
     @staticmethod
     def _places(hashes: np.ndarray, level: int, count: int, bits: int) -> np.ndarray:
-        low = (hashes & np.uint64(0xFFFFFFFF)) + np.uint64(level * 0x9E3779B1)
-        step = (hashes >> np.uint64(32)) | np.uint64(1)
-        return ((low[:, None] + np.arange(count, dtype=np.uint64) * (step[:, None] + np.uint64(2 * level))) % np.uint64(bits)).astype(np.int64)
+        # Levels are mixed anew: keys that share their places on one must not do so on all.
+        own = mix(hashes + np.uint64(level + 1) * np.uint64(0x9E3779B1))
+        low, step = own & np.uint64(0xFFFFFFFF), (own >> np.uint64(32)) | np.uint64(1)
+        return ((low[:, None] + np.arange(count, dtype=np.uint64) * step[:, None]) % np.uint64(bits)).astype(np.int64)
 
     @classmethod
     def filter_of(cls, hashes: np.ndarray, level: int, rate: float) -> tuple[np.ndarray, int, int]:
