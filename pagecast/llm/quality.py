@@ -69,7 +69,7 @@ def score_quality(
     rows = labelled_rows(docs, labels, [label], most_rows)
     features = Features(telling_words(rows, 1))
     x, y = labelled_matrix(rows, features)
-    weights = fit(x, y[:, 0], ridge=2.0) if len(x) else None
+    weights = fit(x, y[:, 0], ridge=0.02) if len(x) else None
 
     @F.arrow_udf("double")
     def judged(text: pa.Array) -> pa.Array:
