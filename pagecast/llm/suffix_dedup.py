@@ -10,15 +10,21 @@ it shares with the one before. Runs meet by the first bytes of their suffixes an
 loser tree that keeps how much each suffix shares with the last winner, so that no known prefix is
 compared again. A suffix that shares no anchor with its neighbours in the merged order repeats
 nothing. For the others every string around the anchor is compared with those of its neighbours.
+
+Of a text with very many copies nothing is left, so its copies are neither gathered nor compared with
+each other. Each task sends one of them, for the texts that share only a part with it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagecast.llm.storage import stored
 from pagecast.llm.texts import BYTE_VALUE, Running, packed, slices, text_buffer, unpacked
 
 #: Bytes of an anchor's own string.
@@ -31,6 +37,8 @@ BLOCK_BYTES = 10 << 20
 RUN_BYTES = 3 << 20
 #: Suffixes of one anchor that a task merges at most; more are dealt into pairs of blocks.
 ANCHOR_SUFFIXES = 20_000
+#: Bytes that the copies of one text have together at most before they are kept apart.
+COPIED_BYTES = 1 << 18
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -140,30 +148,66 @@ def repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: st
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.xxhash64(F.col(text_column)).alias("key"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
-    texts = docs.filter(F.octet_length("text") >= length).select("key", "text")
-    hot = _hot_anchors(texts, length, max(ANCHOR_SUFFIXES, size // 100_000_000))
+    long = docs.filter(F.octet_length("text") >= length)
+    copies = long.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    # At most 100,000 texts, as each takes that share of the corpus.
+    copies = stored(copies.filter((F.col("n") > 1) & (F.col("bytes") > max(COPIED_BYTES, size // 100_000))).select("key"))
+    copied = np.array(sorted(r.key for r in copies.collect()), dtype=np.int64)
+    texts = long.select("key", "text")
+    hot = _hot_anchors(texts, length, max(ANCHOR_SUFFIXES, size // 100_000_000), copied)
 
     def runs(batches):
-        for batch in slices(batches, "text", RUN_BYTES):
-            yield from _runs(batch, length, blocks, hot)
+        for batch in slices(_once(batches, copied), "text", RUN_BYTES):
+            yield from _runs(batch, length, blocks, hot, copied)
 
     sent = texts.mapInArrow(runs, "block long, settled boolean, members binary, bytes binary")
-    found = sent.groupBy("block").applyInArrow(lambda block: _repeats(block, length, blocks), "home long, keys binary, firsts binary, lasts binary")
-    removed = docs.withColumn("home", F.pmod("key", F.lit(blocks))).groupBy("home").cogroup(found.groupBy("home"))
+    found = sent.groupBy("block").applyInArrow(lambda block: _repeats(block, length, blocks, copied), "home long, keys binary, firsts binary, lasts binary")
+    rest = long.join(F.broadcast(copies), "key", "left_anti").select("doc_id", "text", "key")
+    removed = rest.withColumn("home", F.pmod("key", F.lit(blocks))).groupBy("home").cogroup(found.groupBy("home"))
     schema = "doc_id {}, n_bytes long, n_removed long, kept binary, spans array<struct<start: long, end: long>>"
-    return removed.applyInArrow(lambda own, found: _without(own, found, length), schema.format(docs.schema["doc_id"].dataType.simpleString()))
+    removed = removed.applyInArrow(lambda own, found: _without(own, found, length), schema.format(docs.schema["doc_id"].dataType.simpleString()))
+    return removed.unionByName(_all_gone(long.join(F.broadcast(copies), "key", "left_semi"))).unionByName(_untouched(docs, length))
+
+
+def _all_gone(docs: DataFrame) -> DataFrame:
+    """The rows of long texts that have copies: each of their strings occurs in a copy too."""
+    size = F.octet_length("text").cast("long")
+    span = F.struct(F.lit(0).cast("long").alias("start"), size.alias("end"))
+    return docs.select("doc_id", size.alias("n_bytes"), size.alias("n_removed"), F.lit("").cast("binary").alias("kept"), F.array(span).alias("spans"))
+
+
+def _untouched(docs: DataFrame, length: int) -> DataFrame:
+    """The rows whose texts are null or too short to hold a string."""
+    text = F.coalesce("text", F.lit(""))
+    none = F.array().cast("array<struct<start: long, end: long>>")
+    short = docs.filter(F.octet_length(text) < length)
+    return short.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), text.cast("binary").alias("kept"), none.alias("spans"))
+
+
+def _once(batches: Iterator[pa.RecordBatch], copied: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A task's rows with only the first of each text whose key is in ``copied``."""
+    waiting = copied
+    for batch in batches:
+        keys = batch.column("key").to_numpy()
+        again = np.isin(keys, copied)
+        if again.any():
+            own, first = np.unique(keys, return_index=True)
+            again[first[np.isin(own, waiting)]] = False
+            waiting = np.setdiff1d(waiting, own)
+            batch = batch.filter(pa.array(~again))
+        yield batch
 
 
-def _hot_anchors(texts: DataFrame, length: int, most: int) -> dict[int, tuple[int, int]]:
+def _hot_anchors(texts: DataFrame, length: int, most: int, copied: np.ndarray) -> dict[int, tuple[int, int]]:
     """Anchors with more than ``most`` suffixes: the blocks to deal them into, and the first number
     of their pairs. A corpus has few of them, as each takes ``most`` suffixes."""
 
     def counted(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(_once(batches, copied), "text"):
             prints, many = np.unique(anchors(*text_buffer(batch.column("text")), length)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(many)], ["anchor", "n"])
 
-    counts = texts.select("text").mapInArrow(counted, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(counted, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
     hot, base = {}, 0
     for r in counts.filter(F.col("n") > most).orderBy("anchor").collect():
         parts = -(-r.n // most)
@@ -172,7 +216,7 @@ def _hot_anchors(texts: DataFrame, length: int, most: int) -> dict[int, tuple[in
     return hot
 
 
-def _runs(batch: pa.RecordBatch, length: int, blocks: int, hot: dict[int, tuple[int, int]]):
+def _runs(batch: pa.RecordBatch, length: int, blocks: int, hot: dict[int, tuple[int, int]], copied: np.ndarray):
     data, offsets = text_buffer(batch.column("text"))
     prints, place, first, last = anchors(data, offsets, length)
     if not len(prints):
@@ -183,7 +227,7 @@ def _runs(batch: pa.RecordBatch, length: int, blocks: int, hot: dict[int, tuple[
     around = Running(BYTE_VALUE[data]).stretches(first, last + length) if len(data) < 4 * RUN_BYTES else first.view(np.uint64)
     # Equal surroundings within the run are repeats already. One of them goes on to be compared.
     _, chosen, same, many = np.unique(around, return_index=True, return_inverse=True, return_counts=True)
-    known = many[same] > 1
+    known = (many[same] > 1) & ~np.isin(key, copied)
     sent = np.zeros(len(key), dtype=bool)
     sent[chosen] = True
     members = np.flatnonzero(sent)
@@ -222,8 +266,9 @@ def _split(target: np.ndarray, members: np.ndarray) -> list[tuple[int, np.ndarra
     return list(zip(target[np.append(0, edges)].tolist(), np.split(members, edges))) if len(target) else []
 
 
-def _repeats(block: pa.Table, length: int, homes: int) -> pa.Table:
-    """The repeated strings of one group of runs, as stretches of their starts in each text."""
+def _repeats(block: pa.Table, length: int, homes: int, copied: np.ndarray) -> pa.Table:
+    """The repeated strings of one group of runs, as stretches of their starts in each text that is
+    not in ``copied``."""
     runs, tables, befores, found = [], [], [], []
     for settled, members, body in zip(block["settled"].to_pylist(), block["members"].to_pylist(), block["bytes"].to_pylist()):
         if settled:
@@ -247,7 +292,8 @@ def _repeats(block: pa.Table, length: int, homes: int) -> pa.Table:
     near = [order[k] for k in np.flatnonzero(joined[:-1] | joined[1:])]
     found += _compared(near, runs, tables, befores, length)
     keys, first, last = np.concatenate(found, axis=1) if found else np.zeros((3, 0), dtype=np.int64)
-    split = _split(keys % homes, np.arange(len(keys)))
+    own = np.flatnonzero(~np.isin(keys, copied))
+    split = _split(keys[own] % homes, own)
     columns = [[x[own].tobytes() for _, own in split] for x in (keys, first, last)]
     return pa.table([pa.array([h for h, _ in split], pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], ["home", "keys", "firsts", "lasts"])
 

@@ -82,9 +82,10 @@ def test_rows_without_or_with_equal_ids_are_no_source_for_each_other(spark):
     assert got == [(0, 0), (3, 0), (3, 0), (5, 20)]
 
 
-@pytest.mark.parametrize("most", [20_000, 100])
-def test_repeated_strings(docs, nothing, texts, monkeypatch, most):
+@pytest.mark.parametrize(("most", "copied"), [(20_000, 1 << 18), (100, 1 << 18), (20_000, 0)])
+def test_repeated_strings(docs, nothing, texts, monkeypatch, most, copied):
     monkeypatch.setattr(suffix_dedup, "ANCHOR_SUFFIXES", most)  # few: hot anchors are dealt into blocks
+    monkeypatch.setattr(suffix_dedup, "COPIED_BYTES", copied)  # none: all copies are kept apart
     raw = {i: (t or "").encode() for i, t in texts.items()}
     count = Counter(b[k : k + 200] for b in raw.values() for k in range(len(b) - 199))
     got = {r.doc_id: r for r in suffix_dedup.repeated_strings(docs, length=200).collect()}
@@ -98,6 +99,18 @@ def test_repeated_strings(docs, nothing, texts, monkeypatch, most):
     assert suffix_dedup.repeated_strings(nothing).count() == 0
 
 
+def test_copies_of_one_text_do_not_meet_in_one_task(spark):
+    text = " ".join(map(str, range(300)))
+    rows = [(i, text) for i in range(400)] + [(i, "short") for i in range(400, 800)] + [(800, "x" + text[:500] + "y")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = suffix_dedup.repeated_strings(df).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 801
+    assert {(r.n_removed, bytes(r.kept)) for r in found if r.doc_id < 400} == {(len(text), b"")}
+    assert [bytes(r.kept) for r in found if r.doc_id == 800] == [b"xy"]
+    for few in (range(400), range(400, 800)):
+        assert max(Counter(r.task for r in found if r.doc_id in few).values()) < 200
+
+
 @given(st.lists(st.lists(st.text("ab", max_size=9).map(str.encode), max_size=6), min_size=1, max_size=5))
 @settings(max_examples=200, deadline=None)
 def test_loser_tree_merges_and_knows_shared_prefixes(lists):
