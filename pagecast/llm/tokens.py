@@ -4,6 +4,9 @@ Byte-level BPE splits a text before it merges, and never across the place where
 or where a word with its leading space begins. So a text's ids are those of its units end to end.
 Units recur much more often than texts, so each task asks the tokenizer for a unit once and keeps
 the answer, up to a bounded number of units.
+
+A tokenizer's added tokens, such as ``<|endoftext|>``, have their own ids wherever they stand in a
+text. What lies between them is split into units as if it were a text of its own.
 """
 
 from __future__ import annotations
@@ -35,7 +38,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self._added = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         self._forget()
 
     def _forget(self) -> None:
@@ -43,6 +47,13 @@ class Encoder:
         self._edges = np.zeros(1, dtype=np.int64)
         self._ids = np.zeros(0, dtype=np.uint32)
 
+    def _units(self, text: str) -> list[str]:
+        parts = self._added.split(text) if self._added else [text]
+        if len(parts) == 1:
+            return _UNITS.findall(text)
+        # Every second part is an added token.
+        return [u for k, part in enumerate(parts) for u in ([part] if k % 2 else _UNITS.findall(part))]
+
     def _learn(self, units: list[str]) -> None:
         found = [x.ids for x in self._tokenizer.encode_batch_fast(units, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
@@ -53,7 +64,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, and where each text's begin (and the last one's end)."""
-        split = [_UNITS.findall(x) if x else [] for x in texts]
+        split = [self._units(x) if x else [] for x in texts]
         new = {u for units in split for u in units if u not in self._known}
         if len(self._known) + len(new) > KEPT_UNITS:
             self._forget()

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from pagecast.llm import decontamination, near_dedup, packing, quality, quality_rules, substring_dedup, suffix_dedup, token_files, toxicity, url_filter
 from pagecast.llm.tokens import Encoder, encoder, tokenizer_file
@@ -164,10 +165,19 @@ def test_tiles_cover_reordered_passages(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).filter("kept").count() == 5
 
 
+def test_added_tokens_in_texts_keep_their_ids():
+    # Made-up texts that hold the string of an added token.
+    some = ["see <|endoftext|> here", "<|endoftext|>", "a  <|endoftext|>\n\n<|endoftext|><|endoftext|>b <|endoftext| >", " x \t<|endoftext|>  y "]
+    whole = Tokenizer.from_file(tokenizer_file())
+    ids, edges = _encoder().encode(some)
+    assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [whole.encode(t, add_special_tokens=False).ids for t in some]
+    assert edges[1] == 4 and 50256 in ids[:4]
+
+
 @given(st.lists(st.text(alphabet="ab1.'s \n\t\r　 \x1c\x85é漢", max_size=20), min_size=1, max_size=8))
 @settings(max_examples=150, deadline=None)
 def test_units_encode_like_whole_texts(some):
-    whole = _encoder()._tokenizer
+    whole = Tokenizer.from_file(tokenizer_file())
     ids, edges = _encoder().encode(some)
     assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [whole.encode(t, add_special_tokens=False).ids for t in some]
 
