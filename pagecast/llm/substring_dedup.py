@@ -1,11 +1,10 @@
-"""Passages that an earlier document already holds, found by relative Lempel-Ziv parsing.
+"""Passages that an earlier document already holds, found by looking up every phrase.
 
 The corpus itself is the reference. Its phrases of ``words`` consecutive words are indexed in
-blocks by fingerprint, each phrase under the smallest document id that holds it. A document is
-then parsed greedily from its first word: a factor begins at a phrase that some block knows from
-an earlier document, and grows while the next phrase is known too, whichever block knows it. Words
-between factors are literals. As every phrase is looked up by itself, those that lie across the
-place where one source ends and another begins are checked like all others.
+blocks by fingerprint, each phrase under the smallest document id that holds it. All
+phrases of a document are looked up, and the words of those that an earlier document holds are
+removed. Where the earlier phrase stands is not kept. As every phrase is looked up by itself, those
+that lie across the place where one source ends and another begins are checked like all others.
 """
 
 from __future__ import annotations
@@ -134,7 +133,7 @@ def _known_earlier(block: pa.Table, homes: int) -> pa.Table:
 
 
 def _parsed(docs: pa.Table, known: pa.Table, words: int, extra: int) -> pa.Table:
-    """The documents of one home without the words of their factors."""
+    """The documents of one home without the words of their known phrases."""
     owner = np.repeat(unpacked(known["ids"], np.int64), unpacked(known["counts"], np.int32))
     found = np.sort(_owned(unpacked(known["phrases"], np.uint64), owner))
     out = []
@@ -143,7 +142,7 @@ def _parsed(docs: pa.Table, known: pa.Table, words: int, extra: int) -> pa.Table
         remove = np.zeros(len(text.starts), dtype=bool)
         if len(found):
             prints, at, row = text.phrases(words)
-            # A row without an id has no factors: its phrases carry an id that no document has.
+            # A row without an id has no known phrases: its own carry an id that no document has.
             ids = batch.column("doc_id").fill_null(-(1 << 63)).to_numpy()[row]
             asked = _owned(prints, ids)
             place = np.minimum(np.searchsorted(found, asked), len(found) - 1)
