@@ -26,9 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id."""
-    copies = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id.
+
+    Rows that share an id are judged each by its text, and those with one text too are one document.
+    """
+    own = ["doc_id", "_text_hash"]
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    copies = near_duplicates(hashed, carry=("_text_hash",)).filter("not kept").select(*own).distinct()
+    return hashed.dropDuplicates(own).join(copies, own, "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

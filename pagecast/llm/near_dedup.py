@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagecast.llm.graph import block_pairs, components
 from pagecast.llm.storage import stored
@@ -105,25 +106,30 @@ def _links(nodes: np.ndarray, pairs: tuple[list[int], list[int]]) -> pa.Table:
 
 
 def near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, similarity: float = 0.8
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, similarity: float = 0.8, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``similarity`` or more.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     that links lead to, its own included) and ``kept`` (whether that is its own). ``similarity`` is
     0.8 or more. Null and empty texts, and those without words, are linked with nothing. Rows that
-    share an id and differ in text are judged each by its text. A row without an id is kept.
+    share an id and differ in text are judged each by its text. A row without an id is kept. Columns in
+    ``carry`` follow, as they were.
     """
     exact = round(similarity * 100)
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), *(F.col(c).alias(f"_{k}") for k, c in enumerate(carry)))
+    carried = [f"_{k}" for k in range(len(carry))]
 
     def signed(batches):
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), words)
             rows = [(len(s), _node(s), _bands(s), odd_sketch(s)) if len(s) else (0, None, None, None) for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), _SIGNED))], ["doc_id", "n_shingles", "node", "bands", "sketch"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), _SIGNED)), *map(batch.column, carried)], ["doc_id", "n_shingles", "node", "bands", "sketch", *carried])
 
-    signs = stored(docs.mapInArrow(signed, "doc_id long, n_shingles long, node long, bands array<long>, sketch binary"))
+    schema = StructType.fromDDL("doc_id long, n_shingles long, node long, bands array<long>, sketch binary")
+    for c in carried:
+        schema = schema.add(docs.schema[c])
+    signs = stored(docs.mapInArrow(signed, schema))
     nodes = signs.filter("node is not null and doc_id is not null").groupBy("node")
     nodes = stored(nodes.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles")))
 
@@ -180,8 +186,9 @@ def near_duplicates(
     names = named.join(names, "root").select("node", "least")
     alone = nodes.select("node", F.col("doc_id").alias("own"))
     component = F.coalesce("least", "own", "doc_id").alias("component_id")
-    found = signs.select("doc_id", "n_shingles", "node").join(alone, "node", "left").join(names, "node", "left").select("doc_id", "n_shingles", component)
-    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    found = signs.select("doc_id", "n_shingles", "node", *carried).join(alone, "node", "left").join(names, "node", "left").select("doc_id", "n_shingles", component, *carried)
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")
+    return found.select("doc_id", "n_shingles", "component_id", kept, *(F.col(c).alias(name) for c, name in zip(carried, carry)))
 
 
 _SIGNED = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -141,6 +142,13 @@ def test_near_duplicates(docs, nothing, texts):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_rows_that_share_an_id_are_dropped_by_their_text(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
+    df = spark.createDataFrame([(1, a), (2, a), (2, b), (3, c), (3, c)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "").collect()
+    assert sorted(map(tuple, kept)) == [(1, a), (2, b), (3, c)]
+
+
 def test_odd_sketches_estimate_high_similarities():
     rng = np.random.default_rng(3)
     for share in (0.7, 0.8, 0.9, 1.0):
