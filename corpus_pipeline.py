@@ -37,9 +37,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove passages that an earlier document holds; a document that loses all its words goes."""
+    """Remove passages that an earlier document holds; a document that loses all its words goes.
+
+    The rest of a text keeps its line breaks and indentation.
+    """
     carry = tuple(c for c in docs.columns if c != "doc_id")
-    found = earlier_passages(docs, carry=carry).filter("n_removed = 0 or n_removed < n_words")
+    found = earlier_passages(docs, carry=carry, as_written=True).filter("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     found = found.withColumn("text", text)
     if "n_chars" in docs.columns:

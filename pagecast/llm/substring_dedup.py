@@ -28,12 +28,13 @@ _PARSED = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_remove
 
 
 def earlier_passages(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 13, carry: tuple[str, ...] = ()
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 13, carry: tuple[str, ...] = (), as_written: bool = False
 ) -> DataFrame:
     """Remove each word in a phrase of ``words`` words that a document with a smaller id holds.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (the kept
-    words joined by one space) and ``spans`` (first word and end of each removed run). Phrases are
+    words joined by one space, or with ``as_written`` the text with only the removed runs cut out, all
+    other white space included) and ``spans`` (first word and end of each removed run). Phrases are
     judged on the input, not on what is left. Null, empty and short texts have nothing removed. A
     row without an id is kept whole and is no source; rows that share an id are no source for each
     other. Ids are integers.
@@ -68,7 +69,7 @@ def earlier_passages(
     for k in range(len(extra)):
         schema = schema.add(docs.schema[f"_{k}"])
     parsed = docs.withColumn("home", home).groupBy("home").cogroup(known.groupBy("home"))
-    parsed = parsed.applyInArrow(lambda own, found: _parsed(own, found, words, len(extra)), schema)
+    parsed = parsed.applyInArrow(lambda own, found: _parsed(own, found, words, len(extra), as_written), schema)
     return parsed.withColumnsRenamed({f"_{k}": c for k, c in enumerate(extra)})
 
 
@@ -132,7 +133,7 @@ def _known_earlier(block: pa.Table, homes: int) -> pa.Table:
     return pa.table([pa.array(rows.astype(np.int32)), *columns], ["home", "ids", "counts", "phrases"])
 
 
-def _parsed(docs: pa.Table, known: pa.Table, words: int, extra: int) -> pa.Table:
+def _parsed(docs: pa.Table, known: pa.Table, words: int, extra: int, as_written: bool) -> pa.Table:
     """The documents of one home without the words of their known phrases."""
     owner = np.repeat(unpacked(known["ids"], np.int64), unpacked(known["counts"], np.int32))
     found = np.sort(_owned(unpacked(known["phrases"], np.uint64), owner))
@@ -147,7 +148,7 @@ def _parsed(docs: pa.Table, known: pa.Table, words: int, extra: int) -> pa.Table
             asked = _owned(prints, ids)
             place = np.minimum(np.searchsorted(found, asked), len(found) - 1)
             remove = covered(at[found[place] == asked], words, len(remove))
-        out.append(_removed(batch.column("doc_id"), text, remove))
+        out.append(_removed(batch.column("doc_id"), text, remove, as_written))
     found = pa.Table.from_batches(out, _PARSED)
     for k in range(extra):
         found = found.append_column(f"_{k}", docs[f"_{k}"])
@@ -159,7 +160,7 @@ def _owned(prints: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return mix(prints + ids.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
-def _removed(ids: pa.Array, text: Words, remove: np.ndarray) -> pa.RecordBatch:
+def _removed(ids: pa.Array, text: Words, remove: np.ndarray, as_written: bool) -> pa.RecordBatch:
     row = np.repeat(np.arange(len(text.counts)), text.counts)
     inside = np.concatenate(([False], remove, [False]))
     edge = np.zeros(len(remove) + 1, dtype=bool)
@@ -174,7 +175,7 @@ def _removed(ids: pa.Array, text: Words, remove: np.ndarray) -> pa.RecordBatch:
             ids.cast(pa.int64()),
             pa.array(text.counts),
             pa.array(np.diff(gone)),
-            text.joined(~remove),
+            text.without(starts, ends) if as_written else text.joined(~remove),
             pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, text.first).astype(np.int32)), spans),
         ],
         schema=_PARSED,

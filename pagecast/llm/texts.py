@@ -152,6 +152,14 @@ class Words:
         offsets = edge - np.concatenate(([0], np.cumsum(np.diff(edge) > 0)))
         return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out)).cast(pa.string())
 
+    def without(self, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Each row's text without the bytes of some runs of words, given by first word and end."""
+        size = len(self.data) + 1
+        change = np.bincount(self.starts[firsts], minlength=size) - np.bincount(self.ends[ends - 1], minlength=size)
+        gone = np.cumsum(change[:-1]) > 0
+        removed = np.concatenate(([0], np.cumsum(gone)))[self.offsets]
+        return packed(self.data[~gone], self.offsets - removed).cast(pa.string())
+
 
 def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     """Which of ``size`` places lie in a stretch of ``length`` from one of ``starts``."""

@@ -77,6 +77,14 @@ def test_earlier_passages(docs, nothing, texts):
     assert substring_dedup.earlier_passages(nothing).count() == 0
 
 
+def test_cut_passages_leave_other_white_space(spark):
+    passage = "\n".join(f"w{k}" for k in range(20))
+    rows = [(1, passage), (2, f"é\n\tline  two\n{passage}\n    tail\tend\n"), (3, f"{passage} x"), (4, passage), (5, " a\n b"), (6, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, df, "").collect()}
+    assert kept == {1: passage, 2: "é\n\tline  two\n\n    tail\tend\n", 3: " x", 5: " a\n b", 6: None}
+
+
 def test_rows_without_or_with_equal_ids_are_no_source_for_each_other(spark):
     text = " ".join(map(str, range(20)))
     df = spark.createDataFrame([(None, text), (3, text), (3, text), (5, text)], "doc_id long, text string")
