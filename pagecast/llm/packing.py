@@ -28,6 +28,8 @@ GAP = 1e-3
 #: A length's pieces are ranked in up to so many parts, each by one task.
 PARTS = 256
 PART_PIECES = 100_000
+#: Text that a task encodes at once.
+ENCODED_BYTES = 8 << 20
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -39,8 +41,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, i
     """
 
     def cut(batches):
-        for batch in slices(batches, "text"):
-            ids, edges = encoder(tokenizer).encode(batch.column("text").to_pylist())
+        for batch in slices(batches, "text", ENCODED_BYTES):
+            ids, edges = encoder(tokenizer).encode(batch.column("text"))
             ids = np.insert(ids, edges[1:], end_id)
             edges = edges + np.arange(len(edges))
             sizes = np.diff(edges)

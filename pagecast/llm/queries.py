@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagecast.llm import decontamination, near_dedup, packing, quality, quality_rules, substring_dedup, suffix_dedup, token_files, toxicity, url_filter
+from pagecast.llm import byte_bpe, decontamination, near_dedup, packing, quality, quality_rules, substring_dedup, suffix_dedup, token_files, toxicity, url_filter
 from pagecast.llm.storage import stored
 from pagecast.llm.tokens import tokenizer_file
 from pagecast.sources import read_table, scratch_root
@@ -89,3 +92,33 @@ def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the strings of 400 bytes that occur more than once in the corpus."""
     kept = suffix_dedup.repeated_strings(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def byte_bpe_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token ids by a tokenizer for many languages, and what they decode to."""
+    ranks = byte_bpe.rank_file()
+    encoded = byte_bpe.encode_texts(read_table(spark, tables_dir, "documents"), ranks)
+    decoded = F.sha2(byte_bpe.decoded("ids", ranks), 256)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), decoded.alias("decoded_sha256"))
+
+
+def conversation_digests(repaired: DataFrame) -> DataFrame:
+    """One row per repaired conversation: its faults, its edits as ``audit``, and a hash of its turns."""
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+
+    def digested(batches):
+        audit, turns, any_turn = [], hashlib.sha256(), False
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                audit.append(row["edits"])
+                for role, text in zip(row["roles"], row["texts"]):
+                    turns.update(f"{chr(10) * any_turn}{role}:{text}".encode())
+                    any_turn = True
+                if row["whole"]:
+                    out.append({c: row[c] for c in ["conv_id", *counts]} | {"audit": "".join(audit), "repaired_sha256": turns.hexdigest()})
+                    audit, turns, any_turn = [], hashlib.sha256(), False
+            yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+    schema = pa.schema([("conv_id", pa.int64()), *[(c, pa.int64()) for c in counts], ("audit", pa.string()), ("repaired_sha256", pa.string())])
+    return repaired.mapInArrow(digested, f"conv_id long, {', '.join(f'{c} long' for c in counts)}, audit string, repaired_sha256 string")

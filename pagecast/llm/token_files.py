@@ -96,7 +96,7 @@ def write_token_files(
     end_id: int,
     id_column: str = "doc_id",
     text_column: str = "text",
-    segment_bytes: int = 1 << 20,
+    segment_bytes: int = 4 << 20,
 ) -> None:
     """Encode each whole text, append ``end_id``, and write all ids in ascending document order.
 
@@ -113,7 +113,7 @@ def write_token_files(
     def segments(batches):
         start = 0
         for batch in slices(batches, "text", segment_bytes):
-            ids, edges = encoder(tokenizer).encode(batch.column("text").to_pylist())
+            ids, edges = encoder(tokenizer).encode(batch.column("text"))
             row = {
                 "part": batch.column("part")[0].as_py(),
                 "start": start,

@@ -1,12 +1,8 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library.
 
-Byte-level BPE splits a text before it merges, and never across the place where white space begins
-or where a word with its leading space begins. So a text's ids are those of its units end to end.
-Units recur much more often than texts, so each task asks the tokenizer for a unit once and keeps
-the answer, up to a bounded number of units.
-
-A tokenizer's added tokens, such as ``<|endoftext|>``, have their own ids wherever they stand in a
-text. What lies between them is split into units as if it were a text of its own.
+The tokenizer is asked for each distinct unit of text once (:mod:`pagecast.llm.units`). Its added
+tokens, such as ``<|endoftext|>``, have their own ids wherever they stand in a text; what lies between
+them is split into units as if it were a text of its own.
 """
 
 from __future__ import annotations
@@ -16,13 +12,12 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
-#: Units that a worker keeps; beyond it starts afresh.
-KEPT_UNITS = 1_000_000
+from pagecast.llm.units import UnitIds
 
-# White space as the tokenizer's own pattern sees it (the Unicode property White_Space).
-_WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_UNITS = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+# A word of Latin letters with what punctuation ends it: two pieces that the tokenizer never joins.
+_PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
 
 
 def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -30,53 +25,49 @@ def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") ->
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The character by which byte-level BPE writes each byte: itself if it is printable, else the next
+    free one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + k) for k, b in enumerate(others)}
+
+
 class Encoder:
-    """Encodes lists of texts; keep one per worker process with :func:`encoder`."""
+    """Encodes string columns; keep one per worker process with :func:`encoder`."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
         added = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
-        self._added = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._edges = np.zeros(1, dtype=np.int64)
-        self._ids = np.zeros(0, dtype=np.uint32)
-
-    def _units(self, text: str) -> list[str]:
-        parts = self._added.split(text) if self._added else [text]
-        if len(parts) == 1:
-            return _UNITS.findall(text)
-        # Every second part is an added token.
-        return [u for k, part in enumerate(parts) for u in ([part] if k % 2 else _UNITS.findall(part))]
-
-    def _learn(self, units: list[str]) -> None:
-        found = [x.ids for x in self._tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        ids = np.fromiter((i for x in found for i in x), dtype=np.uint32, count=int(sizes.sum()))
-        self._known.update(zip(units, range(len(self._known), len(self._known) + len(units))))
-        self._edges = np.concatenate((self._edges, self._edges[-1] + np.cumsum(sizes)))
-        self._ids = np.concatenate((self._ids, ids))
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        marks = re.compile(b"|".join(re.escape(t.encode()) for t in added)) if added else None
+        self._bytes = _byte_letters() | {0x0A: "\n"}
+        self._tails: dict[str, list[int]] = {"": []}
+        self._direct = isinstance(self._tokenizer.pre_tokenizer, ByteLevel) and self._tokenizer.normalizer is None
+        self._units = UnitIds(self._unit_ids, marks)
+
+    def _pieces(self, texts: list[str]) -> list[list[int]]:
+        """The ids of texts that the tokenizer does not split, from its model alone. No text has a line break."""
+        model = self._tokenizer.model
+        written = "\n".join(texts).encode().decode("latin-1").translate(self._bytes).split("\n")
+        return [[t.id for t in model.tokenize(w)] for w in written]
+
+    def _unit_ids(self, units: list[str]) -> list[list[int]]:
+        plain = [_PLAIN.fullmatch(u) if self._direct else None for u in units]
+        words = [m for m in plain if m]
+        tails = {m[2] for m in words} - self._tails.keys()
+        self._tails.update(zip(tails, self._pieces(list(tails)) if tails else []))
+        known = iter(self._pieces([m[1] for m in words]) if words else [])
+        others = [u for u, m in zip(units, plain) if not m]
+        whole = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [next(known) + self._tails[m[2]] if m else next(whole).ids for m in plain]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, and where each text's begin (and the last one's end)."""
-        split = [self._units(x) if x else [] for x in texts]
-        new = {u for units in split for u in units if u not in self._known}
-        if len(self._known) + len(new) > KEPT_UNITS:
-            self._forget()
-            new = {u for units in split for u in units}
-        if new:
-            self._learn(list(new))
-        known = self._known
-        at = np.fromiter((known[u] for units in split for u in units), dtype=np.int64)
-        sizes = self._edges[at + 1] - self._edges[at]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self._ids[np.arange(ends[-1]) + np.repeat(self._edges[at] - ends[:-1], sizes)]
-        return ids, ends[np.cumsum([0, *map(len, split)])]
+        return self._units.encode(texts)
 
 
 @lru_cache(maxsize=1)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -185,7 +186,7 @@ def test_added_tokens_in_texts_keep_their_ids():
     # Made-up texts that hold the string of an added token.
     some = ["see <|endoftext|> here", "<|endoftext|>", "a  <|endoftext|>\n\n<|endoftext|><|endoftext|>b <|endoftext| >", " x \t<|endoftext|>  y "]
     whole = Tokenizer.from_file(tokenizer_file())
-    ids, edges = _encoder().encode(some)
+    ids, edges = _encoder().encode(pa.array(some, pa.string()))
     assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [whole.encode(t, add_special_tokens=False).ids for t in some]
     assert edges[1] == 4 and 50256 in ids[:4]
 
@@ -194,7 +195,7 @@ def test_added_tokens_in_texts_keep_their_ids():
 @settings(max_examples=150, deadline=None)
 def test_units_encode_like_whole_texts(some):
     whole = Tokenizer.from_file(tokenizer_file())
-    ids, edges = _encoder().encode(some)
+    ids, edges = _encoder().encode(pa.array(some, pa.string()))
     assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [whole.encode(t, add_special_tokens=False).ids for t in some]
 
 
@@ -211,7 +212,7 @@ def test_packed_ids_round_trip(ids):
 def test_token_files(spark, docs, nothing, texts, tmp_path):
     token_files.write_token_files(docs, str(tmp_path / "t"), tokenizer_file(), 2)
     got = {r.doc_id: r for r in token_files.read_token_files(spark, str(tmp_path / "t")).collect()}
-    ids, edges = _encoder().encode(list(texts.values()))
+    ids, edges = _encoder().encode(pa.array(texts.values(), pa.string()))
     for i in texts:
         assert np.frombuffer(got[i].ids, "<u4").tolist() == [*ids[edges[i] : edges[i + 1]].tolist(), 2]
         assert (got[i].start, got[i].n_tokens) == (edges[i] + i, edges[i + 1] - edges[i] + 1)
@@ -229,7 +230,7 @@ def test_packing_places_every_piece_once(docs, nothing, texts):
     for s in sequences.values():
         ends = np.cumsum([n for _, n in sorted(s)])
         assert [at for at, _ in sorted(s)] == [0, *ends[:-1]] and ends[-1] <= 256
-    ids, edges = _encoder().encode(list(texts.values()))
+    ids, edges = _encoder().encode(pa.array(texts.values(), pa.string()))
     for i in texts:
         assert [x for _, part in sorted(own[i]) for x in part] == [*ids[edges[i] : edges[i + 1]].tolist(), 0]
     assert sum(r.length for r in rows) > 0.95 * 256 * len(sequences)
