@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -29,7 +29,7 @@ from pagecast.llm.units import UnitIds
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: Text that a task encodes at once.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 NEVER = 1 << 62
 
 
@@ -168,13 +168,19 @@ class Codec:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.vocabulary = Vocabulary(ranks)
+        self._ranks = ranks
         self._split = regex.compile(SPLIT)
         self._units = UnitIds(self.unit_ids)
-        tokens = [self.vocabulary.tokens.get(k, b"") for k in range(max(ranks.values()) + 1)]
+        by_rank = {rank: token for token, rank in ranks.items()}
+        tokens = [by_rank.get(k, b"") for k in range(max(ranks.values()) + 1)]
         self._ends = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
         self._bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
 
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        """Built when first asked for, as decoding does without it."""
+        return Vocabulary(self._ranks)
+
     def unit_ids(self, units: list[str]) -> list[list[int]]:
         """The ids of each text; a piece that several hold is encoded once."""
         pieces: dict[str, list[int]] = {}

@@ -28,7 +28,7 @@ BITS_SET = 5
 #: Filters that tasks hold at once; a larger vocabulary is looked up in several passes.
 FILTER_BYTES = 64 << 20
 #: Blocks that are put together in one group.
-PAGE_BLOCKS = 1 << 14
+PAGE_BLOCKS = 1 << 11
 #: Edits that a task looks up at once.
 PROBES = 1 << 20
 
