@@ -3,11 +3,14 @@ bot pages the reports cannot show."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagecast.functions.times import parse_event_time
-from pagecast.operators.views import known_domains
+from pagecast.operators.views import VIEW_KEYS, known_domains
 from pagecast.schemas import EVENT_FIELDS
 from pagecast.sources.tables import LOG_POSITION
 
@@ -68,3 +71,31 @@ def unknown_bot_domains(records: DataFrame) -> DataFrame:
     )
     totals = bots.groupBy("domain").agg(F.count(F.lit(1)).alias("bot_pages"))
     return totals.join(known_domains(records), "domain", "left_anti")
+
+
+def changed_keys(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys whose rows differ between two states of a table: added, removed or altered.
+
+    Rows are compared whole, nulls equal to nulls, in whatever order; repeated rows count.
+    """
+    columns = before.columns
+    sides = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
+    moved = sides.groupBy(*columns).agg(F.sum("_side").alias("_more")).filter("_more <> 0")
+    return moved.select(*keys).distinct()
+
+
+def table_totals(name: str, table: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """One row about a keyed view: ``view``, ``row_count`` and ``page_total``, the sum of its counts (null
+    if it counts nothing). With ``before``, an earlier state of it, also ``changed_rows``."""
+    count = next((c for c in ("page_count", "pages_by_bots") if c in table.columns), None)
+    total = F.coalesce(F.sum(count), F.lit(0)) if count else F.lit(None)
+    found = table.agg(F.count("*").alias("row_count"), total.cast("long").alias("page_total"))
+    found = found.select(F.lit(name).alias("view"), "row_count", "page_total")
+    if before is None:
+        return found
+    changes = changed_keys(before, table, VIEW_KEYS[name]).agg(F.count("*").alias("changed_rows"))
+    return found.join(changes.withColumn("view", F.lit(name)), "view")
+
+
+def unioned(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)

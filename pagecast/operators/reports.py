@@ -261,3 +261,22 @@ def active_users_json(report: DataFrame) -> DataFrame:
     item = F.struct("id", "name", "page_count")
     key = F.struct("time_window_start", "id")
     return report.agg(F.to_json(_ordered_list(report, key, item), _JSON_OPTIONS).alias("body"))
+
+
+def compare_reports(stored: tuple[DataFrame, DataFrame], fresh: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Hold the bot-pages and top-users reports from one source against those from another.
+
+    One row per entry of either: ``report, entry, rank, user_name, stored_pages, fresh_pages``. A report
+    that lacks an entry has null pages for it.
+    """
+
+    def entries(bots: DataFrame, users: DataFrame, pages: str) -> DataFrame:
+        no_rank, no_name = F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("user_name")
+        bots = bots.select(F.lit("bot_pages").alias("report"), F.col("domain").alias("entry"), no_rank, no_name, F.col("created_by_bots").alias(pages))
+        users = users.select(F.lit("top_users").alias("report"), F.col("user_id").alias("entry"), "rank", "user_name", F.col("pages_created").alias(pages))
+        return bots.unionAll(users)
+
+    ours, others = entries(*stored, "stored_pages"), entries(*fresh, "fresh_pages").withColumnsRenamed({"rank": "_rank", "user_name": "_name"})
+    joined = ours.join(others, ["report", "entry"], "full")
+    rank, name = F.coalesce("rank", "_rank").alias("rank"), F.coalesce("user_name", "_name").alias("user_name")
+    return joined.select("report", "entry", rank, name, "stored_pages", "fresh_pages")

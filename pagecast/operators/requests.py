@@ -83,7 +83,7 @@ def parse_api_requests(requests: DataFrame) -> DataFrame:
     endpoint = F.when(path.isin(FIXED_ROUTES), path).otherwise(endpoint)
 
     hours_text = _query_value(F.col("query"), "hours")
-    hours_given = F.when(hours_text.rlike(r"^[+-]?\d+$"), hours_text.try_cast("int"))
+    hours_given = F.when(hours_text.rlike(r"^[+-]?\d+\z"), hours_text.try_cast("int"))
     now_text = _query_value(F.col("query"), "now")
     now_given = parse_event_time(now_text)
 

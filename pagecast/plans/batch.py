@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from pagecast.functions.times import parse_reference_time, report_window
 from pagecast.schemas import EVENT_FIELDS
-from pagecast.operators import classifier, ingest, quality, reports, requests, sketches, views
+from pagecast.operators import behaviour, classifier, ingest, quality, reports, requests, sketches, views
 from pagecast.sources.keyed import read_by_date, read_partitioned_range, write_by_date, write_keyed
 from pagecast.sources.keyed import replace_hours as rewrite_hours
+from pagecast.sources.published import PublishedViews
 from pagecast.sources.tables import LOG_POSITION, log_records, read_table, scratch_root
 
 # Reference time and window length of the packaged reports.
@@ -320,8 +321,7 @@ def raw_log_top_users(
     k: int = TOP_K,
 ) -> DataFrame:
     """Raw feed log to the top-users report: decode, normalise, bucket, aggregate, rank."""
-    raw = log_records(read_table(spark, tables_dir, "raw_log"), ["log_time", "value"])
-    events = ingest.flatten_event(ingest.decode_raw(raw))
+    events = log_records(ingest.flatten_event(ingest.decode_raw(read_table(spark, tables_dir, "raw_log"))))
     hourly = views.user_hourly_pages(events)
     return reports.top_users_report(hourly, now, hours, k).select(
         "rank", "user_id", "user_name", "pages_created"
@@ -456,3 +456,53 @@ def answer_pages_by_hour_requests(spark: SparkSession, tables_dir: str) -> DataF
 def answer_bot_pages_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = page_records(spark, tables_dir, ["domain", "created_at", "is_bot", "page_id"])
     return requests.answer_bot_pages_requests(_parsed_requests(spark, tables_dir), records)
+
+
+# --- users over time --------------------------------------------------------------------------
+
+
+def user_creation_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.user_creation_sessions(page_records(spark, tables_dir, ["user_id", "domain", "created_at"]))
+
+
+def user_retention_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.user_retention_by_week(read_table(spark, tables_dir, "page_creations"))
+
+
+# --- published views --------------------------------------------------------------------------
+
+
+def rebuild_all_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild all eight views from the raw log and publish them together; one row about each.
+
+    The log is decoded once, and its narrow events are stored for the eight views.
+    """
+    root = scratch_root(spark)
+    events = os.path.join(root, "events")
+    log_records(ingest.flatten_event(ingest.decode_raw(read_table(spark, tables_dir, "raw_log")))).write.parquet(events)
+    stored = PublishedViews(os.path.join(root, "views"))
+    stored.publish(spark, {name: build(spark.read.parquet(events)) for name, build in views.VIEW_BUILDERS.items()})
+    return quality.unioned(quality.table_totals(name, stored.read(spark, name)) for name in views.VIEW_BUILDERS)
+
+
+REPORT_VIEWS = ("domain_hourly_bot_pages", "user_hourly_pages", "domain_first_page")
+
+
+def stored_reports(spark: SparkSession, stored: PublishedViews, now: str, hours: int, k: int) -> tuple[DataFrame, DataFrame]:
+    """The bot-pages and top-users reports from published views alone."""
+    start, end = report_window(now, hours)
+    bots = stored.read_hours(spark, "domain_hourly_bot_pages", start, end)
+    users = stored.read_hours(spark, "user_hourly_pages", start, end)
+    sites = stored.read(spark, "domain_first_page").select("domain")
+    return reports.bot_pages_by_domain_report(bots, sites, now, hours), reports.top_users_report(users, now, hours, k)
+
+
+def stored_view_reports(
+    spark: SparkSession, tables_dir: str, now: str = REPORT_NOW, hours: int = REPORT_HOURS, k: int = TOP_K
+) -> DataFrame:
+    """Publish the views behind two reports, and hold the reports from them against fresh ones."""
+    stored = PublishedViews(os.path.join(scratch_root(spark), "views"))
+    stored.publish(spark, {name: views.VIEW_BUILDERS[name](_view_records(spark, tables_dir, name)) for name in REPORT_VIEWS})
+    from_views = stored_reports(spark, stored, now, hours, k)
+    afresh = bot_pages_by_domain_report(spark, tables_dir, now, hours), top_users_report(spark, tables_dir, now, hours, k)
+    return reports.compare_reports(from_views, afresh)

@@ -14,6 +14,7 @@ format that supports ``MERGE``, the tables here use two layouts:
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,16 +33,20 @@ def write_keyed(
     keys: list[str],
     sort_by: list[str] | None = None,
     mode: str = "overwrite",
+    lookups: Iterable[str] = (),
 ) -> None:
     """Write a view clustered by its keys and sorted within each file by ``sort_by``.
 
     Ranges of the keys keep the rows of a partition key in neighbouring files, split where one has
-    many, and the sort gives point lookups tight Parquet row-group statistics.
+    many, and the sort gives point lookups tight Parquet row-group statistics. Columns in ``lookups``
+    also get Bloom filters, for lookups by a column that the rows are not sorted by.
     """
+    filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in lookups}
     (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*(sort_by or keys))
         .write.mode(mode)
+        .options(**filters)
         .parquet(path)
     )
 
@@ -52,14 +57,18 @@ def write_by_date(
     hour_column: str,
     sort_by: list[str],
     date_column: str = "date",
+    by_hour: bool = True,
 ) -> None:
     """Write an hourly view partitioned by UTC date and hour of the day, ordered by ``sort_by``.
 
+    Without ``by_hour`` it is partitioned by date alone: fewer files, but single hours cannot be replaced.
     Hours that the new rows do not touch are kept (dynamic partition overwrite). Rows are dealt by
     range, so a large hour is written by several tasks. Reads of an hour range prune to their dates.
     """
     dated = df if date_column in df.columns else df.withColumn(date_column, utc_date(hour_column))
-    _write_hours(dated.withColumn(HOUR_OF_DAY, _hour_of_day(F.col(hour_column))), path, sort_by, date_column)
+    if by_hour:
+        dated = dated.withColumn(HOUR_OF_DAY, _hour_of_day(F.col(hour_column)))
+    _write_hours(dated, path, sort_by, date_column)
 
 
 def _hour_of_day(hour_start: Column) -> Column:
@@ -67,13 +76,14 @@ def _hour_of_day(hour_start: Column) -> Column:
 
 
 def _write_hours(df: DataFrame, path: str, sort_by: list[str], date_column: str) -> None:
-    order = list(dict.fromkeys([date_column, HOUR_OF_DAY, *sort_by]))
+    parts = [c for c in (date_column, HOUR_OF_DAY) if c in df.columns]
+    order = list(dict.fromkeys([*parts, *sort_by]))
     (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_column, HOUR_OF_DAY)
+        .partitionBy(*parts)
         .parquet(path)
     )
 
@@ -90,8 +100,10 @@ def replace_hours(
     """Replace the hours ``start <= hour < end`` of a table that :func:`write_by_date` wrote.
 
     Other hours stay as they are. An hour for which ``df`` has no rows is emptied: it gets one row
-    whose hour is null, which readers leave out.
+    whose hour is null, which readers leave out. ``start`` and ``end`` are full hours.
     """
+    if any(t.timestamp() % 3600 for t in (start, end)):
+        raise ValueError(f"only full hours can be replaced, not {start} to {end}")
     hours = df.sparkSession.range(int(start.timestamp()), int(end.timestamp()), 3600)
     hours = hours.select(F.timestamp_seconds("id").alias("_hour"))
     chosen = df.filter((F.col(hour_column) >= F.lit(start)) & (F.col(hour_column) < F.lit(end)))

@@ -1,21 +1,14 @@
-"""Streaming maintenance of the views.
+"""Streaming ingest, and tables that a stream only appends to.
 
-Sinks:
-
-- **Upserted views** (hourly counts, per-site counts): an update-mode aggregate whose changed
-  rows each micro-batch writes under ``batch_id=N`` (:func:`pagecast.sources.keyed.write_batch`).
-  A replayed batch overwrites its own folder; reads resolve each key to its latest batch. No
-  lateness bound: an event of any age revises its hour, at the cost of one state entry per key.
 - **Append-only views** (pages by user, page by id): rows go straight to a file sink, which is
   exactly-once across restarts, with no per-key state; reads resolve the first or last row per
   key in log order.
 - **First-seen tables** (first page per site): each micro-batch writes only keys that no earlier
   batch wrote, so a row never changes once written.
+- **The event log**: each raw record's event once. Copies of records that landed before are left out
+  by ranges of log offsets.
 
-Copies of log records (a replayed landing repeats rows with the same position and log time) are
-removed by a streaming de-duplication keyed on the position. Log partitions may lag behind each
-other by any time, so positions are remembered without a bound unless the caller sets one; keep that
-state in RocksDB (``spark.sql.streaming.stateStore.providerClass``) when the log is long.
+Views with counts are kept by :mod:`pagecast.streaming.live`.
 """
 
 from __future__ import annotations
@@ -29,8 +22,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from pagecast.functions.times import parse_event_time
 from pagecast.operators import ingest, views
-from pagecast.sources.keyed import BATCH_COLUMN, read_latest, write_batch
+from pagecast.operators.coverage import RANGE_KEYS, merge_ranges, new_records, offset_ranges
+from pagecast.sources.files import exists
+from pagecast.sources.keyed import BATCH_COLUMN, write_batch
+from pagecast.sources.live import LiveTable
 from pagecast.sources.tables import LOG_POSITION
+from pagecast.sources.topics import Log, log_columns
+
+#: Micro-batches after which the ranges of seen offsets are folded.
+COMPACT_EVERY = 50
 
 
 def read_landing(
@@ -43,34 +43,12 @@ def read_landing(
     return reader.parquet(os.path.join(landing_dir, "*"))
 
 
-def drop_log_copies(stream: DataFrame, lateness: str | None = None) -> DataFrame:
-    """One row per log position.
-
-    With ``lateness``, positions are forgotten once the newest log time is so far ahead; records
-    that arrive later than that are then dropped, also those never seen before. Set it only where
-    no log partition can lag that much.
-    """
-    if lateness is None:
-        return stream.dropDuplicates(list(LOG_POSITION))
-    return stream.withWatermark("log_time", lateness).dropDuplicates([*LOG_POSITION, "log_time"])
-
-
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def upsert_view(
-    view: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Write the changed rows of an update-mode aggregate to a batch-upserted table."""
-    writer = view.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, table_dir, batch_id)
-    )
-    return _run(writer, checkpoint, available_now)
-
-
 def append_rows(
     rows: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -79,33 +57,6 @@ def append_rows(
     return _run(writer, checkpoint, available_now)
 
 
-# --- upserted hourly and per-site counts -------------------------------------------------------
-
-
-def domain_hourly_pages(records: DataFrame, table_dir: str, checkpoint: str, **kw) -> StreamingQuery:
-    return upsert_view(views.domain_hourly_pages(drop_log_copies(records)), table_dir, checkpoint, **kw)
-
-
-def domain_hourly_bot_pages(records: DataFrame, table_dir: str, checkpoint: str, **kw) -> StreamingQuery:
-    return upsert_view(
-        views.domain_hourly_bot_pages(drop_log_copies(records)), table_dir, checkpoint, **kw
-    )
-
-
-def user_hourly_pages(records: DataFrame, table_dir: str, checkpoint: str, **kw) -> StreamingQuery:
-    return upsert_view(views.user_hourly_pages(drop_log_copies(records)), table_dir, checkpoint, **kw)
-
-
-def user_activity(records: DataFrame, table_dir: str, checkpoint: str, **kw) -> StreamingQuery:
-    return upsert_view(views.user_activity(drop_log_copies(records)), table_dir, checkpoint, **kw)
-
-
-def page_count_by_domain(records: DataFrame, table_dir: str, checkpoint: str, **kw) -> StreamingQuery:
-    return upsert_view(
-        views.page_count_by_domain(drop_log_copies(records)), table_dir, checkpoint, **kw
-    )
-
-
 # --- append-only views resolved on read ------------------------------------------------------
 
 
@@ -140,7 +91,7 @@ def _first_seen_writer(table_dir: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = views.domain_first_page(batch)
-        if os.path.isdir(table_dir) or _exists(spark, table_dir):
+        if exists(spark, table_dir):
             # The schema is given, as a first batch that failed leaves a folder without data.
             schema = StructType([*fresh.schema.fields, StructField(BATCH_COLUMN, LongType())])
             earlier = spark.read.schema(schema).parquet(table_dir).filter(F.col(BATCH_COLUMN) < batch_id)
@@ -150,13 +101,6 @@ def _first_seen_writer(table_dir: str, keys: list[str]):
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def domain_first_page(records: DataFrame, table_dir: str, checkpoint: str, **kw) -> StreamingQuery:
     """Write each site once, at the first micro-batch holding it; the written rows are the
     state, so seen sites survive restarts and a replayed batch writes the same rows again."""
@@ -182,63 +126,25 @@ def feed_ingest(frames: DataFrame, raw_log_dir: str, checkpoint: str, **kw) -> S
 
 
 def normalise_raw_log(raw: DataFrame, event_log_dir: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Normalise raw log records into the event log, one row per record, with its JSON message."""
-    events = ingest.normalise(drop_log_copies(raw))
-    events = events.withColumn("message", ingest.encode_event(events))
-    return append_rows(events, event_log_dir, checkpoint, **kw)
+    """Normalise raw log records into the event log, one row per record, with its JSON message.
 
+    ``event_log_dir`` gets the ``events`` and the ranges of offsets that they hold.
+    """
+    none = raw.sparkSession.createDataFrame([], "log_partition int, log_offset long, log_time timestamp")
+    seen = LiveTable(os.path.join(event_log_dir, "seen_offsets"), RANGE_KEYS, offset_ranges(none).schema, merge_ranges)
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Decode processed-log messages (streaming-safe: copies are removed by the caller)."""
-    text = F.col("value")
-    from pagecast.functions.json import is_json_object
-    from pagecast.schemas import EVENT_FIELDS, EVENT_SCHEMA
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = ingest.normalise(new_records(batch, seen.read(batch.sparkSession, before=batch_id)))
+        write_batch(events.withColumn("message", ingest.encode_event(events)), os.path.join(event_log_dir, "events"), batch_id)
+        seen.add(offset_ranges(batch), batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            seen.compact(batch.sparkSession, batch_id - 1)  # the latest batch may be replayed
 
-    parsed = F.when(is_json_object(text), F.from_json(text, EVENT_SCHEMA))
-    return messages.select(
-        *LOG_POSITION, "log_time", *[parsed[name].alias(name) for name in EVENT_FIELDS]
-    )
+    return _run(raw.writeStream.foreachBatch(write), checkpoint, kw.get("available_now", True))
 
 
-# --- all views from the processed log ----------------------------------------------------------
-
-UPSERTED = {
-    "domain_hourly_pages": domain_hourly_pages,
-    "domain_hourly_bot_pages": domain_hourly_bot_pages,
-    "user_hourly_pages": user_hourly_pages,
-    "user_activity": user_activity,
-    "page_count_by_domain": page_count_by_domain,
-}
-APPENDED = {"pages_by_user": pages_by_user, "page_by_id": page_by_id}
-
-
-def start_all_views(
-    events: DataFrame, root: str, available_now: bool = True
-) -> dict[str, StreamingQuery]:
-    """Start one streaming query per view, each with its own table and checkpoint under
-    ``root``. A long-running deployment waits with ``spark.streams.awaitAnyTermination()`` so
-    that the failure of any one view stops the job."""
-    started = {}
-    for name, start in {**UPSERTED, **APPENDED, "domain_first_page": domain_first_page}.items():
-        started[name] = start(
-            events,
-            os.path.join(root, "tables", name),
-            os.path.join(root, "checkpoints", name),
-            available_now=available_now,
-        )
-    return started
-
-
-def read_view(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A view maintained by :func:`start_all_views`, resolved to one row per key."""
-    path = os.path.join(root, "tables", name)
-    if name in UPSERTED:
-        return read_latest(spark, path, views.VIEW_KEYS[name])
-    if name == "pages_by_user":
-        return read_pages_by_user(spark, path)
-    if name == "page_by_id":
-        return read_page_by_id(spark, path)
-    return read_first_seen(spark, path)
+def read_event_log(spark: SparkSession, event_log_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(event_log_dir, "events")).drop(BATCH_COLUMN)
 
 
 # --- final counts behind a lateness bound ------------------------------------------------------
@@ -265,3 +171,21 @@ def watermarked_hourly_counts(
         F.col("window.start").alias("hour_window_start"), "domain", "page_count"
     )
     return append_rows(rows, table_dir, checkpoint, **kw)
+
+
+# --- from topic to topic -----------------------------------------------------------------------
+
+
+def normalise_topic(
+    spark: SparkSession, source: Log, target: Log, checkpoint: str, raw_topic: str = "input", event_topic: str = "processed", **kw
+) -> StreamingQuery:
+    """Give each message of the raw topic one message of the event topic: its normalised event as JSON,
+    null fields left out. Nothing is filtered; a payload that is not an event becomes ``{}``."""
+    events = ingest.normalise(log_columns(source.stream(spark, raw_topic)))
+    value = ingest.encode_event(events).cast("binary").alias("value")
+    return target.append(events.select(F.lit(None).cast("binary").alias("key"), value), event_topic, checkpoint, **kw)
+
+
+def read_events(messages: DataFrame) -> DataFrame:
+    """The events in messages of the event topic."""
+    return ingest.decode_messages(log_columns(messages))

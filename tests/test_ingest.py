@@ -99,3 +99,19 @@ def test_event_time_reading_does_not_depend_on_session_zone(spark):
     epoch = dt.datetime(1970, 1, 1)
     got = [None if r["u"] is None else epoch + dt.timedelta(microseconds=r["u"]) for r in as_epoch]
     assert got == expected
+
+
+def test_values_of_the_wrong_type_are_null(spark):
+    kinds = {"text": '"t"', "digits": "12", "looks": '"{a}"', "list": '"[1]"', "word": '"true"', "boolean": "true", "object": '{"a": 1}', "array": "[1]", "none": "null"}
+    want = {"text": "t", "digits": "12", "looks": "{a}", "list": "[1]", "word": "true"}
+    # Made-up events with one value in every text field.
+    message = '{{"user_id": {0}, "user_name": {0}, "domain": {0}, "created_at": {0}, "created_ts": {0}, "page_title": {0}, "page_id": {0}, "is_bot": true}}'
+    raw = '{{"meta": {{"domain": {0}, "dt": {0}}}, "performer": {{"user_id": {0}, "user_text": {0}, "user_is_bot": true}}, "page_title": {0}, "page_id": {0}}}'
+    for form, decode in ((message, ingest.decode_event_messages), (raw, ingest.normalise_raw_log)):
+        rows = [(0, i, dt.datetime(2024, 3, 10), form.format(v)) for i, v in enumerate(kinds.values())]
+        rows.append((0, 99, dt.datetime(2024, 3, 10), form.format("true").replace('"', "'")))
+        got = {r.log_offset: r for r in decode(spark.createDataFrame(rows, "log_partition int, log_offset long, log_time timestamp, value string")).collect()}
+        for i, kind in enumerate([*kinds, "quoted"]):
+            r = got[99 if kind == "quoted" else i]
+            assert r.is_bot is True
+            assert {r[c] for c in ("user_id", "user_name", "domain", "created_at", "created_ts", "page_title", "page_id")} == {want.get(kind)}, kind

@@ -9,9 +9,9 @@ from pagecast.functions.json import is_json_object, is_json_value
 from pagecast.functions.times import parse_event_time
 from pagecast.operators import views
 from pagecast.plans import batch
-from pagecast.sources.keyed import read_latest
 from pagecast.sources.tables import log_records, read_table
 from pagecast.streaming import jobs
+from pagecast.streaming.live import LiveViews, keep_views
 from tests.compare import spark_rows
 from tests.events import golden_frame
 
@@ -46,12 +46,13 @@ def test_time_followed_by_newline_is_unreadable(spark):
 def test_lagging_log_partition_loses_nothing(spark, tmp_path):
     frame = golden_frame(spark)
     late = frame.withColumns({"log_partition": F.lit(9), "log_time": F.col("log_time") - F.expr("INTERVAL 3 HOURS")})
-    landing, table, checkpoint = (str(tmp_path / p) for p in ("landing", "table", "cp"))
+    landing, root, checkpoint = (str(tmp_path / p) for p in ("landing", "views", "cp"))
+    kept = LiveViews(spark, root, ["page_count_by_domain"])
     for name, part in (("a", frame), ("b", late)):
         part.write.parquet(os.path.join(landing, name))
-        jobs.page_count_by_domain(jobs.read_landing(spark, landing, frame.schema), table, checkpoint).awaitTermination()
+        keep_views(jobs.read_landing(spark, landing, frame.schema), kept, checkpoint).awaitTermination()
     whole = views.page_count_by_domain(log_records(frame.unionByName(late)))
-    assert spark_rows(read_latest(spark, table, ["domain"])) == spark_rows(whole)
+    assert spark_rows(kept.read(spark, "page_count_by_domain")) == spark_rows(whole)
 
 
 def test_first_seen_table_starts_over_an_empty_folder(spark, tmp_path):
