@@ -9,6 +9,8 @@ window into its hours. Requests that share a window share its work.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from pagecast.operators.views import (
     pages_by_user,
     user_activity,
     user_hourly_pages,
+    with_event_hour,
 )
 
 PAGES_BY_HOUR = "/api/pages-by-hour"
@@ -64,15 +67,22 @@ def _query_value(query: Column, name: str) -> Column:
     return F.when(F.size(matching) > 0, F.element_at(matching, 1)["v"])
 
 
-def parse_api_requests(requests: DataFrame) -> DataFrame:
+def invalid_requests(requests: DataFrame) -> DataFrame:
+    """The logged requests that :func:`parse_api_requests` finds invalid, as they were logged."""
+    return parse_api_requests(requests, keep=requests.columns).filter(~F.col("valid")).select(F.inline(F.array("_logged")))
+
+
+def parse_api_requests(requests: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Decode requests into ``request_id, endpoint, param, hours, now_at, valid``.
 
     ``endpoint`` is the matched route (``/api/page/{page_id}`` for a page lookup), ``param`` the
     percent-decoded path parameter. ``hours`` is 6 for the six-hour reports and the integer
     ``hours`` query value for active users. ``now_at`` is the active-users ``now`` in UTC, else
     the request time. Unknown routes, active-users requests without an integer ``hours`` or with
-    an unreadable ``now`` are invalid and get a null ``now_at``.
+    an unreadable ``now`` are invalid and get a null ``now_at``. With ``keep``, columns of the request
+    follow, in a struct ``_logged``.
     """
+    logged = [F.struct(*keep).alias("_logged")] if keep else []
     path = F.col("path")
     endpoint = F.lit(None).cast("string")
     param = F.lit(None).cast("string")
@@ -95,6 +105,7 @@ def parse_api_requests(requests: DataFrame) -> DataFrame:
         hours_given.alias("_hours"),
         now_text.alias("_now_text"),
         now_given.alias("_now"),
+        *logged,
     )
     is_active = F.col("endpoint") == F.lit(ACTIVE_USERS)
     valid = F.col("endpoint").isNotNull() & (
@@ -116,6 +127,7 @@ def parse_api_requests(requests: DataFrame) -> DataFrame:
         hours.alias("hours"),
         now_at.alias("now_at"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
+        *(["_logged"] if keep else []),
     )
 
 
@@ -202,8 +214,7 @@ def _hour_span(view: DataFrame, hour_column: str):
 def answer_active_users_requests(parsed: DataFrame, records: DataFrame) -> DataFrame:
     """Every valid active-users request with the hourly user rows of its own window."""
     windows = request_windows(parsed.filter(F.col("endpoint") == F.lit(ACTIVE_USERS)))
-    activity = user_activity(records)
-    lo, hi = _hour_span(activity, "time_window_start")
+    lo, hi = _hour_span(with_event_hour(records), "hour_window_start")
     if lo is None:
         return records.sparkSession.createDataFrame(
             [],
@@ -211,6 +222,7 @@ def answer_active_users_requests(parsed: DataFrame, records: DataFrame) -> DataF
             "page_count bigint",
         )
     hours = _window_hours(windows, lo, hi, ["request_id"])
+    activity = user_activity(_in_hours(records, hours, "hour"))
     joined = hours.join(activity, hours["hour"] == activity["time_window_start"])
     return joined.select(
         "request_id",
@@ -221,6 +233,12 @@ def answer_active_users_requests(parsed: DataFrame, records: DataFrame) -> DataF
     )
 
 
+def _in_hours(records: DataFrame, hours: DataFrame, column: str) -> DataFrame:
+    """The records whose events fall in any of the hours, so that views are built of these alone."""
+    wanted = hours.select(F.col(column).alias("_hour")).distinct()
+    return with_event_hour(records, "_hour").join(wanted, "_hour", "left_semi").drop("_hour", "event_time")
+
+
 def _shared_windows(parsed: DataFrame, route: str):
     """Requests of a six-hour route with their window, and the distinct windows among them."""
     windows = request_windows(parsed.filter(F.col("endpoint") == F.lit(route)))
@@ -235,7 +253,6 @@ def answer_top_users_requests(parsed: DataFrame, records: DataFrame, k: int = 20
     per-partition group limit before the shuffle, so no window's users meet in one task.
     """
     windows, distinct = _shared_windows(parsed, TOP_USERS)
-    hourly = user_hourly_pages(records)
     hours = distinct.select(
         "window_start",
         F.explode(
@@ -246,6 +263,7 @@ def answer_top_users_requests(parsed: DataFrame, records: DataFrame, k: int = 20
             )
         ).alias("hour"),
     )
+    hourly = user_hourly_pages(_in_hours(records, hours, "hour"))
     rows = hours.join(hourly, hours["hour"] == hourly["time_window_start"])
     totals = rows.groupBy("window_start", "user_id").agg(
         F.sum("page_count").cast("bigint").alias("pages_created"),
@@ -276,9 +294,7 @@ def answer_pages_by_hour_requests(parsed: DataFrame, records: DataFrame) -> Data
             )
         ).alias("time_start"),
     )
-    wanted = hours.select(F.col("time_start").alias("hour_window_start")).distinct()
-    hourly = domain_hourly_pages(records).join(wanted, "hour_window_start", "left_semi")
-    stats = hourly_statistics(hourly)
+    stats = hourly_statistics(domain_hourly_pages(_in_hours(records, hours, "time_start")))
     joined = hours.join(stats, "time_start", "left")
     return joined.select(
         "request_id",
@@ -300,7 +316,7 @@ def answer_bot_pages_requests(parsed: DataFrame, records: DataFrame) -> DataFram
             )
         ).alias("hour"),
     )
-    bots = domain_hourly_bot_pages(records)
+    bots = domain_hourly_bot_pages(_in_hours(records, hours, "hour"))
     rows = hours.join(bots, hours["hour"] == bots["time_window_start"])
     totals = (
         rows.groupBy("window_start", "domain")

@@ -8,6 +8,7 @@ are applied to the table before anything else, so they reach the Parquet scan.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,19 @@ def _view_records(spark: SparkSession, tables_dir: str, view: str) -> DataFrame:
     return page_records(spark, tables_dir, columns)
 
 
+def _window_records(spark: SparkSession, tables_dir: str, view: str, now: str, hours: int) -> DataFrame:
+    """The records that a report's window can hold, and a few around it.
+
+    Event times are text that begins with a date at most a day off the UTC one. So a bound on the text
+    reaches the Parquet scan, which skips row groups of other days.
+    """
+    start, end = report_window(now, hours)
+    first, last = (start - timedelta(days=1)).date(), (end + timedelta(days=2)).date()
+    table = read_table(spark, tables_dir, "page_creations")
+    near = table.filter((F.col("created_at") >= str(first)) & (F.col("created_at") < str(last)))
+    return log_records(near, views.VIEW_INPUTS[view])
+
+
 def _store(spark: SparkSession, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
     path = os.path.join(scratch_root(spark), name)
     write_keyed(df, path, keys)
@@ -219,7 +233,7 @@ def domain_hourly_pages_as_of(spark: SparkSession, tables_dir: str, as_of: str =
 def pages_by_hour_report(
     spark: SparkSession, tables_dir: str, now: str = REPORT_NOW, hours: int = REPORT_HOURS
 ) -> DataFrame:
-    hourly = views.domain_hourly_pages(_view_records(spark, tables_dir, "domain_hourly_pages"))
+    hourly = views.domain_hourly_pages(_window_records(spark, tables_dir, "domain_hourly_pages", now, hours))
     return reports.pages_by_hour_report(hourly, now, hours)
 
 
@@ -231,7 +245,7 @@ def _known_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bot_pages_by_domain_report(
     spark: SparkSession, tables_dir: str, now: str = REPORT_NOW, hours: int = REPORT_HOURS
 ) -> DataFrame:
-    bots = views.domain_hourly_bot_pages(_view_records(spark, tables_dir, "domain_hourly_bot_pages"))
+    bots = views.domain_hourly_bot_pages(_window_records(spark, tables_dir, "domain_hourly_bot_pages", now, hours))
     return reports.bot_pages_by_domain_report(bots, _known_sites(spark, tables_dir), now, hours)
 
 
@@ -242,7 +256,7 @@ def top_users_report(
     hours: int = REPORT_HOURS,
     k: int = TOP_K,
 ) -> DataFrame:
-    hourly = views.user_hourly_pages(_view_records(spark, tables_dir, "user_hourly_pages"))
+    hourly = views.user_hourly_pages(_window_records(spark, tables_dir, "user_hourly_pages", now, hours))
     return reports.top_users_report(hourly, now, hours, k)
 
 
@@ -265,14 +279,14 @@ def page_lookup(spark: SparkSession, tables_dir: str, page_id: str = LOOKUP_PAGE
 def active_users_hourly(
     spark: SparkSession, tables_dir: str, now: str = REPORT_NOW, hours: int = REPORT_HOURS
 ) -> DataFrame:
-    activity = views.user_activity(_view_records(spark, tables_dir, "user_activity"))
+    activity = views.user_activity(_window_records(spark, tables_dir, "user_activity", now, hours))
     return reports.active_users_hourly(activity, now, hours)
 
 
 def active_users_total(
     spark: SparkSession, tables_dir: str, now: str = REPORT_NOW, hours: int = REPORT_HOURS
 ) -> DataFrame:
-    activity = views.user_activity(_view_records(spark, tables_dir, "user_activity"))
+    activity = views.user_activity(_window_records(spark, tables_dir, "user_activity", now, hours))
     return reports.active_users_total(activity, now, hours)
 
 
@@ -400,11 +414,9 @@ def _parsed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode logged requests and write the invalid ones to a quarantine table."""
-    parsed = _parsed_requests(spark, tables_dir)
     path = os.path.join(scratch_root(spark), "request_quarantine")
-    raw = read_table(spark, tables_dir, "api_requests")
-    raw.join(parsed.filter(~F.col("valid")).select("request_id"), "request_id", "left_semi").write.parquet(path)
-    return parsed
+    requests.invalid_requests(read_table(spark, tables_dir, "api_requests")).write.parquet(path)
+    return _parsed_requests(spark, tables_dir)
 
 
 def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagecast.functions.times import utc_date
+from pagecast.functions.times import SECONDS_PER_HOUR, utc_date
 
 BATCH_COLUMN = "batch_id"
 # The partition below the date in hourly tables: 0 to 23, UTC.
@@ -100,11 +100,11 @@ def replace_hours(
     """Replace the hours ``start <= hour < end`` of a table that :func:`write_by_date` wrote.
 
     Other hours stay as they are. An hour for which ``df`` has no rows is emptied: it gets one row
-    whose hour is null, which readers leave out. ``start`` and ``end`` are full hours.
+    whose hour is null, which readers leave out. An hour that
+    has begun before ``start`` is left alone.
     """
-    if any(t.timestamp() % 3600 for t in (start, end)):
-        raise ValueError(f"only full hours can be replaced, not {start} to {end}")
-    hours = df.sparkSession.range(int(start.timestamp()), int(end.timestamp()), 3600)
+    first = -(-start.timestamp() // SECONDS_PER_HOUR) * SECONDS_PER_HOUR
+    hours = df.sparkSession.range(int(first), int(end.timestamp()), SECONDS_PER_HOUR)
     hours = hours.select(F.timestamp_seconds("id").alias("_hour"))
     chosen = df.filter((F.col(hour_column) >= F.lit(start)) & (F.col(hour_column) < F.lit(end)))
     every = hours.join(chosen, F.col("_hour") == F.col(hour_column), "left")

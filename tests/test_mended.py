@@ -1,13 +1,14 @@
 """Payload tests, lagging log partitions, failed first batches, and rewriting single hours."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from pagecast.functions.json import is_json_object, is_json_value
 from pagecast.functions.times import parse_event_time
-from pagecast.operators import views
+from pagecast.operators import requests, views
 from pagecast.plans import batch
 from pagecast.sources.tables import log_records, read_table
 from pagecast.streaming import jobs
@@ -98,3 +99,17 @@ def test_first_and_last_views_shuffle_once(spark, data_root):
     records = batch._view_records(spark, os.path.join(data_root, "sf0.01"), "page_by_id")
     plan = views.page_by_id(records)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_reports_scan_their_days_only(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    for report in (batch.pages_by_hour_report, batch.top_users_report, batch.active_users_total):
+        plan = report(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+        assert re.search(r"Filter .*created_at#\d+ >= 2024-05-14.*created_at#\d+ < 2024-05-17.*\n.*Relation", plan)
+
+
+def test_a_number_followed_by_a_newline_is_no_hour_count(spark):
+    rows = [(1, None, "/api/active-users", "hours=6%0A", "c"), (2, None, "/api/active-users", "hours=6", "c")]
+    logged = spark.createDataFrame(rows, "request_id long, requested_at timestamp, path string, query string, client string")
+    assert {r.request_id: r.valid for r in requests.parse_api_requests(logged).collect()} == {1: False, 2: True}
+    assert requests.invalid_requests(logged).collect() == logged.filter("request_id = 1").collect()

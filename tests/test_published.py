@@ -86,13 +86,16 @@ def test_lookups_skip_what_lacks_the_id(spark, tmp_path):
     assert rows_read(str(tmp_path / "plain")) > 0 == rows_read(str(tmp_path / "filtered"))
 
 
-def test_only_full_hours_are_replaced(spark, tmp_path):
+def test_hours_that_began_before_the_start_stay(spark, tmp_path):
     view, path = _views(golden_frame(spark))["domain_hourly_pages"], str(tmp_path / "t")
     write_by_date(view, path, "hour_window_start", ["domain"])
-    hours = [dt.datetime(2024, 3, 10, h, m, tzinfo=dt.timezone.utc) for h, m in ((3, 30), (6, 0))]
-    with pytest.raises(ValueError, match="full hours"):
-        replace_hours(view, path, "hour_window_start", ["domain"], *hours)
+    half_past, end = (dt.datetime(2024, 3, 10, h, m, tzinfo=dt.timezone.utc) for h, m in ((3, 30), (7, 0)))
+    replace_hours(view, path, "hour_window_start", ["domain"], half_past, end)
     assert spark_rows(read_by_date(spark, path, "hour_window_start").drop("date")) == spark_rows(view)
+    replace_hours(view.limit(0), path, "hour_window_start", ["domain"], half_past, end)
+    left = view.filter("hour(hour_window_start) not in (4, 5, 6)")
+    assert 0 < left.count() < view.count()
+    assert spark_rows(read_by_date(spark, path, "hour_window_start").drop("date")) == spark_rows(left)
 
 
 def test_topics(spark, tmp_path):
