@@ -31,7 +31,7 @@ class Chain:
         """One column per category, each fed with those before it."""
         found = np.zeros((len(x), 0))
         for weights in self.weights:
-            own = probability(np.hstack([x, found]) @ weights) if len(weights) else np.full(len(x), 0.5)
+            own = probability(np.hstack([x, found]) @ weights) if len(weights) else np.zeros(len(x))
             found = np.hstack([found, own[:, None]])
         return found
 
@@ -39,7 +39,9 @@ class Chain:
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], most_rows: int = LABELLED_ROWS) -> Chain:
     """Fit a chain in the order of ``categories``, which are 0/1 columns of ``labels``.
 
-    ``docs`` has ``doc_id`` and ``text``. At most ``most_rows`` labelled documents are used.
+    ``docs`` has ``doc_id`` and ``text``. At most ``most_rows`` labelled documents are used; one that is
+    labelled several times counts as often. Where the labels of a category are all alike, or there are
+    none, nothing tells documents apart: its probability is 0 for all, which rejects none.
     """
     rows = labelled_rows(docs, labels, categories, most_rows)
     features = Features(telling_words(rows, len(categories)))
@@ -49,7 +51,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], most_ro
     fold = np.arange(len(x)) % FOLDS
     weights = []
     for k in range(len(categories)):
-        weights.append(fit(x, y[:, k]))
+        weights.append(fit(x, y[:, k]) if len(np.unique(y[:, k])) > 1 else np.zeros(0))
         unseen = np.zeros(len(x))
         for f in range(FOLDS):
             unseen[fold == f] = probability(x[fold == f] @ fit(x[fold != f], y[fold != f, k]))
