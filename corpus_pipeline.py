@@ -19,10 +19,20 @@ from pagecast.llm.toxicity import fit_chain, score_toxicity
 from pagecast.sources import read_table
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, and all columns but the text in one, safe from names that operators use."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return docs.select("doc_id", "text", others.alias("_row"))
+
+
+def _put_back(found: DataFrame, columns: list[str]) -> DataFrame:
+    return found.select(*[F.col("text") if c == "text" else F.col("_row").getField(c).alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the toxicity chain accepts."""
     chain = fit_chain(docs, read_table(spark, tables_dir, "labels"), TOXICITY_CHAIN)
-    return score_toxicity(docs, chain).filter("kept").select(*docs.columns)
+    return _put_back(score_toxicity(_set_apart(docs), chain).filter("kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,9 +41,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Rows that share an id are judged each by its text, and those with one text too are one document.
     """
     own = ["doc_id", "_text_hash"]
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    copies = near_duplicates(hashed, carry=("_text_hash",)).filter("not kept").select(*own).distinct()
-    return hashed.dropDuplicates(own).join(copies, own, "left_anti").select(*docs.columns)
+    hashed = _set_apart(docs).withColumn("_text_hash", F.xxhash64("text"))
+    found = near_duplicates(hashed.drop("_row"), carry=("_text_hash",))
+    copies = found.filter("not kept").select(*own).distinct()
+    return _put_back(hashed.dropDuplicates(own).join(copies, own, "left_anti"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,18 +52,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     The rest of a text keeps its line breaks and indentation.
     """
-    carry = tuple(c for c in docs.columns if c != "doc_id")
-    found = earlier_passages(docs, carry=carry, as_written=True).filter("n_removed = 0 or n_removed < n_words")
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    found = found.withColumn("text", text)
+    found = earlier_passages(_set_apart(docs), carry=("_row", "text"), as_written=True).filter("n_removed = 0 or n_removed < n_words")
+    cut = F.col("n_removed") > 0
+    found = found.withColumn("text", F.when(cut, F.col("kept_text")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return found.select(*docs.columns)
+        n_chars = F.when(cut, F.length("text")).otherwise(F.col("_row.n_chars")).cast(docs.schema["n_chars"].dataType)
+        found = found.withColumn("_row", F.col("_row").withField("n_chars", n_chars))
+    return _put_back(found, docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark item."""
-    return find_leaks(docs, read_table(spark, tables_dir, "benchmark")).filter("kept").select(*docs.columns)
+    return _put_back(find_leaks(_set_apart(docs), read_table(spark, tables_dir, "benchmark")).filter("kept"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
