@@ -29,7 +29,10 @@ from pagecast.llm.units import UnitIds
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: Text that a task encodes at once.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 2 << 20
+#: Units and pairs of tokens that a worker remembers.
+KEPT_UNITS = 400_000
+KEPT_PAIRS = 400_000
 NEVER = 1 << 62
 
 
@@ -83,6 +86,8 @@ class Vocabulary:
         """Whether BPE leaves these two tokens as they are when they follow each other."""
         known = self._apart.get((left, right))
         if known is None:
+            if len(self._apart) >= KEPT_PAIRS:
+                self._apart.clear()
             known = self._apart[left, right] = self._stay_apart(self._border(left, True), self._border(right, False))
         return known
 
@@ -170,7 +175,7 @@ class Codec:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._ranks = ranks
         self._split = regex.compile(SPLIT)
-        self._units = UnitIds(self.unit_ids)
+        self._units = UnitIds(self.unit_ids, most=KEPT_UNITS)
         by_rank = {rank: token for token, rank in ranks.items()}
         tokens = [by_rank.get(k, b"") for k in range(max(ranks.values()) + 1)]
         self._ends = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
@@ -214,20 +219,25 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def encode_texts(docs: DataFrame, ranks: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: str, id_column: str = "doc_id", text_column: str = "text", decode: bool = False) -> DataFrame:
     """Each row's id, as ``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit values).
 
-    Special tokens in a text are ordinary text. Null and empty texts have no ids. Rows stay separate,
-    whatever their ids. A task holds about thirty times the bytes of its longest text.
+    With ``decode``, the bytes that the ids stand for follow as ``decoded``. Special tokens in a text are
+    ordinary text. Null and empty texts have no ids. Rows stay separate, whatever their ids. A task holds
+    about thirty times the bytes of its longest text.
     """
 
     def encoded(batches):
         for batch in slices(batches, "text", ENCODED_BYTES):
             ids, edges = codec(ranks).encode(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(edges)), packed(ids, edges)], ["doc_id", "n_tokens", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(np.diff(edges)), "ids": packed(ids, edges)}
+            if decode:
+                columns["decoded"] = codec(ranks).decode(ids.astype(np.int64), edges)
+            yield pa.RecordBatch.from_pydict(columns)
 
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    return docs.mapInArrow(encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary"
+    return docs.mapInArrow(encoded, schema + ", decoded binary" * decode)
 
 
 def decoded(ids: str, ranks: str):

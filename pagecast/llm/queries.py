@@ -96,10 +96,8 @@ def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_bpe_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token ids by a tokenizer for many languages, and what they decode to."""
-    ranks = byte_bpe.rank_file()
-    encoded = byte_bpe.encode_texts(read_table(spark, tables_dir, "documents"), ranks)
-    decoded = F.sha2(byte_bpe.decoded("ids", ranks), 256)
-    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), decoded.alias("decoded_sha256"))
+    encoded = byte_bpe.encode_texts(read_table(spark, tables_dir, "documents"), byte_bpe.rank_file(), decode=True)
+    return encoded.select("doc_id", "n_tokens", *[F.sha2(c, 256).alias(f"{c}_sha256") for c in ("ids", "decoded")])
 
 
 def conversation_digests(repaired: DataFrame) -> DataFrame:

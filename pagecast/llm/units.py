@@ -78,8 +78,8 @@ def text_units(column: pa.Array, marks: re.Pattern | None = None) -> tuple[pa.Ar
 class UnitIds:
     """Encodes texts by their units. ``encode`` gives the ids of each of a list of units."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], marks: re.Pattern | None = None):
-        self._encode, self._marks = encode, marks
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], marks: re.Pattern | None = None, most: int = KEPT_UNITS):
+        self._encode, self._marks, self._most = encode, marks, most
         self._known: dict[str, int] = {}
         self._edges = np.zeros(1, dtype=np.int64)
         self._ids = np.zeros(0, dtype=np.uint32)
@@ -95,7 +95,7 @@ class UnitIds:
         self._uses = np.concatenate((self._uses, np.zeros(len(units), dtype=np.int64)))
 
     def _forget(self) -> None:
-        kept = np.sort(np.argsort(-self._uses, kind="stable")[: KEPT_UNITS // 2])
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[: self._most // 2])
         names = list(self._known)
         self._known = {names[k]: at for at, k in enumerate(kept)}
         sizes = np.diff(self._edges)[kept]
@@ -106,7 +106,7 @@ class UnitIds:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, and where each text's begin (and the last one's end)."""
         distinct, codes, first = text_units(column, self._marks)
-        if len(self._known) > KEPT_UNITS:
+        if len(self._known) > self._most:
             self._forget()
         units = distinct.to_pylist()
         new = [u for u in units if u not in self._known]

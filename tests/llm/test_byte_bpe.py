@@ -45,8 +45,8 @@ def test_an_edit_leaves_distant_tokens():
 
 def test_encoded_documents(spark):
     docs = spark.createDataFrame([(1, "Über the hill <|endoftext|>", 5), (2, None, 5), (2, "", 5), (3, "ab " * 50_000, 5)], "doc_id long, text string, ids int")
-    found = byte_bpe.encode_texts(docs, byte_bpe.rank_file())
+    found = byte_bpe.encode_texts(docs, byte_bpe.rank_file(), decode=True)
     rows = found.withColumn("back", byte_bpe.decoded("ids", byte_bpe.rank_file())).collect()
     assert sorted((r.doc_id, bytes(r.back).decode()) for r in rows) == sorted((r.doc_id, r.text or "") for r in docs.collect())
-    assert all(r.n_tokens * 4 == len(r.ids) for r in rows)
+    assert all(r.n_tokens * 4 == len(r.ids) and r.decoded == r.back for r in rows)
     assert byte_bpe.encode_texts(docs.limit(0), byte_bpe.rank_file()).count() == 0
