@@ -182,6 +182,51 @@ def test_tiles_cover_reordered_passages(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).filter("kept").count() == 5
 
 
+def plain_tiles(text: list[str], item: list[str], seed: int) -> list[tuple[int, int, int]]:
+    """Greedy string tiling by comparing all places with all others."""
+    text, item, tiles = list(text), list(item), []
+    while True:
+        best = (seed - 1, 0, 0)
+        for a in range(len(text)):
+            for b in range(len(item)):
+                n = 0
+                while a + n < len(text) and b + n < len(item) and text[a + n] == item[b + n] is not None:
+                    n += 1
+                if n > best[0]:
+                    best = (n, a, b)
+        n, a, b = best
+        if n < seed:
+            return tiles
+        tiles.append((a, b, n))
+        text[a : a + n], item[b : b + n] = [None] * n, [None] * n
+
+
+def test_leaks_equal_plain_tiling(spark):
+    rng = random.Random(5)
+    some = lambda n, words: [rng.choice(words) for _ in range(n)]
+    items = {i: some(rng.randint(2, 40), "ab" if i % 2 else "abcdefgh") for i in range(12)}
+    texts = {i: some(rng.randint(0, 60), "abc") for i in range(20)}
+    for i in range(20, 50):
+        parts = [w[: rng.randint(3, 40)] for w in rng.sample(list(items.values()), 3)]
+        texts[i] = [w for p in parts for w in p + some(2, "xyz")]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()] * 2, "doc_id long, text string").repartition(3)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()] * 2, "item_id long, text string")
+    rows = decontamination.find_leaks(docs, benchmark, seed=3, coverage=0.6).collect()
+    assert len(rows) == 2 * len(texts) and not all(r.kept for r in rows)
+    for r in rows:
+        want = {i: plain_tiles(texts[r.doc_id], t, 3) for i, t in items.items()}
+        want = {i: t for i, t in want.items() if sum(x[2] for x in t) >= 0.6 * len(items[i])}
+        assert {x.item_id: [tuple(t) for t in x.tiles] for x in r.leaks} == want
+        assert len(r.leaks) == len(want) and r.kept == (not want)
+
+
+def test_long_text_of_one_word_against_such_an_item(spark):
+    docs = spark.createDataFrame([(1, "la " * 400_000), (2, "la " * 100)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "la " * 400)], "item_id long, text string")
+    got = {r.doc_id: r.leaks for r in decontamination.find_leaks(docs, items).collect()}
+    assert [tuple(t) for t in got[1][0].tiles] == [(0, 0, 400)] and got[2] == []
+
+
 def test_added_tokens_in_texts_keep_their_ids():
     # Made-up texts that hold the string of an added token.
     some = ["see <|endoftext|> here", "<|endoftext|>", "a  <|endoftext|>\n\n<|endoftext|><|endoftext|>b <|endoftext| >", " x \t<|endoftext|>  y "]
