@@ -1,11 +1,12 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-A rule rejects documents in which some share (symbols, repeated lines, repeated phrases) exceeds a
-cutoff. How low may the cutoff go? In each stratum the documents labelled good are a holdout: if at
-most ``k`` of ``n`` exceed a cutoff, and a rule that wrongly rejected a share ``risk`` of good
-documents would do so well with a probability of at most ``error``, the cutoff is certified. That
-probability is the exact binomial tail, and ``error`` is split evenly over all rules and strata, so
-all certificates hold together. The lowest certified cutoff is taken.
+Each rule limits some share of a text: symbols, repeated lines, repeated phrases. One cutoff scales
+all limits of a stratum together, so that what it certifies are the rules as a whole. How low may it
+go? In each stratum the documents labelled good are a holdout: if at most ``k`` of ``n`` exceed a
+cutoff, and rules that wrongly rejected a share ``risk`` of good documents would do so well with a
+probability of at most ``error``, the cutoff is certified. That probability is the exact binomial
+tail, and ``error`` is split evenly over the strata, so all certificates hold together. The lowest
+certified cutoff is taken.
 
 All of this is built-in column functions; no Python runs on the rows.
 """
@@ -26,12 +27,12 @@ PHRASE = 5
 #: Cutoffs are multiples of one part in so many.
 STEPS = 1000
 
-#: The share that each rule limits, over the columns of :func:`text_measures`.
-RULES = {
-    "symbols": "n_symbols / greatest(word_chars, 1)",
-    "dup_lines": "n_dup_lines / greatest(n_lines, 1)",
-    "repeats": "n_repeat_words / greatest(n_words, 1)",
-}
+#: The share that each rule limits, over the columns of :func:`text_measures`, and its limit at a cutoff of 1.
+RULES = [
+    ("n_symbols / greatest(word_chars, 1)", 0.1),
+    ("n_dup_lines / greatest(n_lines, 1)", 0.3),
+    ("n_repeat_words / greatest(n_words, 1)", 0.2),
+]
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -101,21 +102,20 @@ def _allowed(n: Column, risk: float, error: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0).cast("long"), F.ceil(n * risk)), start, step, lambda a: a["k"])
 
 
-def certified_cutoffs(good: DataFrame, rules: list[str], risk: float, error: float) -> DataFrame:
-    """The lowest certified cutoff of each rule in each stratum: ``stratum, rule, cutoff``.
+def certified_cutoffs(good: DataFrame, risk: float, error: float) -> DataFrame:
+    """The lowest certified cutoff on ``excess`` in each stratum: ``stratum, cutoff``.
 
-    ``good`` holds the labelled good documents: ``stratum`` and each rule's share. A stratum with
-    too few of them to certify anything has no row.
+    ``good`` holds the labelled good documents: ``stratum`` and ``excess``. A stratum with too few of
+    them to certify anything has no row.
     """
-    steps = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.ceil(F.col(r) * STEPS).alias("step")) for r in rules])).alias("x")
-    # At most STEPS + 1 rows for each rule and stratum, however many documents there are.
-    counts = good.select("stratum", steps).groupBy("stratum", "x.rule", "x.step").count()
-    sizes = counts.groupBy("stratum", "rule").agg(F.sum("count").alias("n"))
+    # No more rows for each stratum than there are steps, however many documents there are.
+    counts = good.groupBy("stratum", F.ceil(F.col("excess") * STEPS).alias("step")).count()
+    sizes = counts.groupBy("stratum").agg(F.sum("count").alias("n"))
     tests = F.count("*").over(Window.partitionBy())
-    sizes = sizes.withColumn("k", _allowed(F.col("n"), risk, F.lit(error) / tests)).withColumnsRenamed({"stratum": "s", "rule": "r"})
-    above = F.coalesce(F.sum("count").over(Window.partitionBy("stratum", "rule").orderBy(F.col("step").desc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    held = counts.withColumn("above", above).join(sizes, F.col("stratum").eqNullSafe(F.col("s")) & (F.col("rule") == F.col("r")))
-    return held.filter("above <= k").groupBy("stratum", "rule").agg((F.min("step") / STEPS).alias("cutoff"))
+    sizes = sizes.select(F.col("stratum").alias("s"), _allowed(F.col("n"), risk, F.lit(error) / tests).alias("k"))
+    above = F.coalesce(F.sum("count").over(Window.partitionBy("stratum").orderBy(F.col("step").desc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    held = counts.withColumn("above", above).join(sizes, F.col("stratum").eqNullSafe(F.col("s")))
+    return held.filter("above <= k").groupBy("stratum").agg((F.min("step") / STEPS).alias("cutoff"))
 
 
 def judge_quality(
@@ -131,22 +131,19 @@ def judge_quality(
 
     Returns ``doc_id``, the measures of :func:`text_measures`, ``base_failed`` (fewer than 10
     words, or over a fifth of them in repeated phrases) and ``kept``: false if ``base_failed`` or a
-    share exceeds its cutoff in the document's stratum. ``labels`` has ``doc_id`` and a column that
-    is 1 for good documents. With a probability of at least ``1 - error``, no rule rejects more
-    than a share ``risk`` of the good documents of any stratum. Strata without a certificate, as
+    share exceeds its limit in the document's stratum. ``labels`` has ``doc_id`` and a column that
+    is 1 for good documents. With a probability of at least ``1 - error``, the rules together
+    reject no more than a share ``risk`` of the good documents of any stratum. Strata without a certificate, as
     where labels are few, have the fixed limits only. A null stratum is one like others.
     """
     own = docs.select("doc_id", stratum.alias("stratum"), F.col(text_column).alias("text"))
-    shares = {name: F.expr(share) for name, share in RULES.items()}
-    measured = stored(text_measures(own, F.col("text")).drop("text").withColumns(shares))
+    excess = F.greatest(*[F.expr(share) / limit for share, limit in RULES])
+    measured = stored(text_measures(own, F.col("text")).drop("text").withColumn("excess", excess))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     good = measured.filter("not base_failed").join(labels.filter(F.col(label) == 1).select("doc_id").distinct(), "doc_id", "left_semi")
-    cutoffs = certified_cutoffs(good, list(RULES), risk, error)
-    cutoffs = cutoffs.groupBy(F.col("stratum").alias("_stratum")).agg(*[F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"_{r}") for r in RULES])
+    cutoffs = certified_cutoffs(good, risk, error).withColumnRenamed("stratum", "_stratum")
     judged = measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
-    over = F.lit(False)
-    for r in RULES:
-        over = over | F.coalesce(F.ceil(F.col(r) * STEPS) / STEPS > F.col(f"_{r}"), F.lit(False))
+    over = F.coalesce(F.ceil(F.col("excess") * STEPS) / STEPS > F.col("cutoff"), F.lit(False))
     names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return judged.select(*names, (~F.col("base_failed") & ~over).alias("kept"))
