@@ -14,12 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagecast.llm.storage import stored
 from pagecast.llm.texts import Words, mix, slices
 
 #: Labelled documents that a model is fitted on, at most; chosen by a hash of the id.
 LABELLED_ROWS = 10_000
 #: Words and word beginnings whose presence is a feature.
 TELLING_WORDS = 512
+#: Parts that the labelled documents are dealt into, by a hash of the id.
+FOLDS = 5
 #: Bytes of a word that count as its beginning, which its inflected forms share.
 STEM = 4
 
@@ -64,33 +67,52 @@ class Features:
 
 
 def labelled_rows(docs: DataFrame, labels: DataFrame, names: list[str], most: int = LABELLED_ROWS) -> DataFrame:
-    """Texts of at most ``most`` documents that have all the labels (0 or 1): ``doc_id, text, y``."""
+    """Texts of at most ``most`` documents that have all the labels (0 or 1): ``doc_id, text, y, fold``.
+
+    They are written once, as several passes read them. Rows that share an id are in one fold.
+    """
     whole = labels.filter(" and ".join(f"`{n}` in (0, 1)" for n in names)).filter("doc_id is not null")
     y = F.array(*[F.col(n).cast("int") for n in names]).alias("y")
     chosen = whole.select("doc_id", y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+    return stored(rows.withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS))))
 
 
-def telling_words(rows: DataFrame, classes: int, most: int = TELLING_WORDS) -> np.ndarray:
-    """The words whose presence differs most between the two sides of any label."""
+def word_counts(rows: DataFrame, classes: int) -> DataFrame:
+    """In how many labelled texts of each fold each word is (``n``), and in how many with each label
+    (``n0`` and so on). The row of a null word counts all texts of its fold."""
 
     def counted(batches):
         for batch in slices(batches, "text"):
             text = Words(batch.column("text"), plain=True)
             row = np.tile(np.repeat(np.arange(batch.num_rows), text.counts), 2)
             y = np.array(batch.column("y").to_pylist(), dtype=np.int64).reshape(batch.num_rows, classes)
+            fold = batch.column("fold").to_numpy()
             pairs = np.unique(np.stack([text.stems(STEM), row.astype(np.uint64)]), axis=1) if len(row) else np.zeros((2, 0), dtype=np.uint64)
-            words, place = np.unique(pairs[0], return_inverse=True)
-            own = y[pairs[1].astype(np.int64)]
-            sums = [np.bincount(place, weights=own[:, k], minlength=len(words)).astype(np.int64) for k in range(classes)]
-            total = np.bincount(place, minlength=len(words))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (words.view(np.int64), total, *sums)], ["word", "n", *[f"n{k}" for k in range(classes)]])
+            own = pairs[1].astype(np.int64)
+            for f in np.unique(fold):
+                among = fold[own] == f
+                words, place = np.unique(pairs[0][among], return_inverse=True)
+                sums = [np.bincount(place, weights=y[own[among], k], minlength=len(words)).astype(np.int64) for k in range(classes)]
+                columns = [np.full(len(words), f), words.view(np.int64), np.bincount(place, minlength=len(words)), *sums]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["fold", "word", "n", *[f"n{k}" for k in range(classes)]])
+
+    columns = ["n", *[f"n{k}" for k in range(classes)]]
+    words = rows.mapInArrow(counted, ", ".join(f"{c} long" for c in ["fold", "word", *columns]))
+    labels = [F.get("y", F.lit(k)).cast("long").alias(f"n{k}") for k in range(classes)]
+    every = rows.select("fold", F.lit(None).cast("long").alias("word"), F.lit(1).cast("long").alias("n"), *labels)
+    return stored(words.unionByName(every).groupBy("fold", "word").agg(*[F.sum(c).alias(c) for c in columns]))
+
 
+def telling_words(counts: DataFrame, classes: int, without: int | None = None, most: int = TELLING_WORDS) -> np.ndarray:
+    """The words whose presence differs most between the two sides of any label, by the
+    :func:`word_counts` of all folds but ``without``."""
     columns = ["n", *[f"n{k}" for k in range(classes)]]
-    words = rows.mapInArrow(counted, ", ".join(f"{c} long" for c in ["word", *columns])).groupBy("word")
-    words = words.agg(*[F.sum(c).alias(c) for c in columns]).filter("n >= 5")
-    total = rows.agg(F.count("*"), *[F.sum(F.get("y", F.lit(k))) for k in range(classes)]).first()
-    n = max(total[0], 1)
+    sums = [F.sum(c).alias(c) for c in columns]
+    counts = counts if without is None else counts.filter(F.col("fold") != without)
+    total = counts.filter("word is null").agg(*sums).first()
+    words = counts.filter("word is not null").groupBy("word").agg(*sums).filter("n >= 5")
+    n = max(total[0] or 0, 1)
     gaps = []
     for k in range(classes):
         share = (total[k + 1] or 0) / n
@@ -102,18 +124,18 @@ def telling_words(rows: DataFrame, classes: int, most: int = TELLING_WORDS) -> n
     return np.sort(np.array([r[0] for r in found], dtype=np.int64).view(np.uint64))
 
 
-def labelled_matrix(rows: DataFrame, features: Features) -> tuple[np.ndarray, np.ndarray]:
-    """The features and labels of the labelled rows, on the driver, in an order that is fixed."""
+def labelled_matrix(rows: DataFrame, features: Features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, labels and folds of the labelled rows, on the driver, in an order that is fixed."""
 
     def measured(batches):
         for batch in slices(batches, "text"):
             x = [r.tobytes() for r in features.matrix(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(x), batch.column("y")], ["doc_id", "x", "y"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(x), batch.column("y"), batch.column("fold")], ["doc_id", "x", "y", "fold"])
 
-    found = rows.select(F.col("doc_id").cast("long"), "text", "y").mapInArrow(measured, "doc_id long, x binary, y array<int>").collect()
+    found = rows.mapInArrow(measured, "doc_id long, x binary, y array<int>, fold long").collect()
     found.sort(key=lambda r: (r.doc_id, bytes(r.x)))
     x = np.array([np.frombuffer(r.x, dtype=np.float32) for r in found], dtype=np.float64)
-    return x, np.array([r.y for r in found], dtype=np.float64)
+    return x, np.array([r.y for r in found], dtype=np.float64), np.array([r.fold for r in found], dtype=np.int64)
 
 
 def fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.2) -> np.ndarray:

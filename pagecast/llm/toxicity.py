@@ -1,9 +1,9 @@
 """Toxicity categories predicted by a chain of linear classifiers.
 
 Each category has a linear model; from the second on, a model also sees the probabilities that the
-earlier ones gave. It is trained on probabilities from models that had not seen the row (each fold
-is predicted by a model of the other folds), since a model's own training rows look surer than new
-ones do.
+earlier ones gave. It is trained on probabilities from models that had not seen the row: each fold
+is predicted by a model of the other folds, whose words were chosen by the labels of those alone. A
+model's own training rows look surer than new ones do.
 """
 
 from __future__ import annotations
@@ -15,11 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagecast.llm.linear import LABELLED_ROWS, Features, fit, labelled_matrix, labelled_rows, probability, telling_words
+from pagecast.llm.linear import FOLDS, LABELLED_ROWS, Features, fit, labelled_matrix, labelled_rows, probability, telling_words, word_counts
 from pagecast.llm.texts import slices, text_buffer
 
-FOLDS = 5
-
 
 @dataclass(frozen=True)
 class Chain:
@@ -44,17 +42,27 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], most_ro
     none, nothing tells documents apart: its probability is 0 for all, which rejects none.
     """
     rows = labelled_rows(docs, labels, categories, most_rows)
-    features = Features(telling_words(rows, len(categories)))
-    x, y = labelled_matrix(rows, features)
+    counts = word_counts(rows, len(categories))
+    features = Features(telling_words(counts, len(categories)))
+    of_fold = [telling_words(counts, len(categories), without=f) for f in range(FOLDS)]
+    words = np.unique(np.concatenate([features.words, *of_fold]))
+    x, y, fold = labelled_matrix(rows, Features(words))
     if not len(x):
         return Chain(categories, features, [np.zeros(0)] * len(categories))
-    fold = np.arange(len(x)) % FOLDS
+    shape = x.shape[1] - len(words)
+
+    def seen(chosen: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Some rows as a model with these words sees them, the earlier categories last."""
+        columns = np.concatenate([np.arange(shape), shape + np.searchsorted(words, chosen), np.arange(shape + len(words), x.shape[1])])
+        return x[np.ix_(among, columns)]
+
     weights = []
     for k in range(len(categories)):
-        weights.append(fit(x, y[:, k]) if len(np.unique(y[:, k])) > 1 else np.zeros(0))
+        weights.append(fit(seen(features.words, fold >= 0), y[:, k]) if len(np.unique(y[:, k])) > 1 else np.zeros(0))
         unseen = np.zeros(len(x))
         for f in range(FOLDS):
-            unseen[fold == f] = probability(x[fold == f] @ fit(x[fold != f], y[fold != f, k]))
+            others = fit(seen(of_fold[f], fold != f), y[fold != f, k])
+            unseen[fold == f] = probability(seen(of_fold[f], fold == f) @ others)
         x = np.hstack([x, unseen[:, None]])
     return Chain(categories, features, weights)
 

@@ -331,6 +331,29 @@ def test_certificates_are_exact_binomial_bounds(spark, n, risk, error):
     assert found == most
 
 
+def test_cutoffs_bound_what_all_rules_reject_together(spark):
+    words = lambda i: " ".join(f"w{i}x{k}" for k in range(12))
+    symbols = lambda i: words(i) + " " + "#" * 40
+    lines = lambda i: words(i) + "".join(f"\nx\n{k}" for k in range(9))
+    # Of the good documents 10 have many symbols and 10 many equal lines: each kind alone would pass
+    # as a rare error, both together would not.
+    good = [(i, symbols(i) if i < 10 else lines(i) if i < 20 else words(i)) for i in range(2000)]
+    few = [(i, symbols(i) + "#" * 200 if i % 2 else words(i)) for i in range(2000, 2020)]
+    docs = spark.createDataFrame(good + few, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 2000)) for i in range(2020)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(docs, labels, F.lit("a")).collect()}
+    assert 0 < sum(not kept[i] for i in range(2000)) <= 12
+    assert [kept[i] for i in range(2000, 2020)] == [i % 2 == 0 for i in range(2000, 2020)]
+
+
+def test_a_document_does_not_vouch_for_itself(spark):
+    rows = [("a", "x", 0.9), ("a", "y", 0.1), ("b", None, 0.5)]
+    sites = quality.site_evidence(spark.createDataFrame(rows, "host string, path string, p double"))
+    alone = sites.filter("path = 'x'").withColumn("p_host", quality._shrunk("host", F.col("p_all"), F.lit(0.9)))
+    r = alone.withColumn("p_path", quality._shrunk("path", F.col("p_host"), F.lit(0.9))).first()
+    assert r.p_path == pytest.approx(r.p_host) and r.p_host == pytest.approx((0.1 + r.k_host * 0.5) / (1 + r.k_host))
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     seen, held = labels.filter("doc_id % 2 = 0"), labels.filter("doc_id % 2 = 1")
