@@ -119,6 +119,10 @@ class Words:
         """A fingerprint of each word; ``lower`` folds A-Z."""
         return self._running(lower).stretches(self.starts, self.ends)
 
+    def rows(self) -> np.ndarray:
+        """A fingerprint of each row's text."""
+        return self._running(False).stretches(self.offsets[:-1], self.offsets[1:])
+
     def stems(self, size: int) -> np.ndarray:
         """Fingerprints of all words in lower case, then of their first ``size`` bytes."""
         running = self._running(True)

@@ -74,10 +74,33 @@ def test_earlier_passages(docs, nothing, texts):
                 keep[k : k + 13] = [False] * 13
         assert got[i].kept_text == " ".join(x for x, k in zip(w, keep) if k)
         assert (got[i].n_words, got[i].n_removed, got[i].text, got[i].kept) == (len(w), keep.count(False), texts[i], "x")
-        assert [k for s in got[i].spans for k in range(s.start, s.end)] == [k for k, x in enumerate(keep) if not x]
+        gone = [k for k, x in enumerate(keep) if not x]
+        assert [k for s in got[i].spans for k in range(s.start, s.end)] == gone
+        assert [k for f in got[i].factors for k in range(f.start, f.end)] == gone
+        for f in got[i].factors:
+            assert f.source < i and words[f.source][f.source_start :][: f.end - f.start] == w[f.start : f.end]
     assert substring_dedup.earlier_passages(nothing).count() == 0
 
 
+def test_a_copy_is_one_factor_and_borders_of_sources_are_crossed(spark):
+    a, b = ([f"{c}{k}" for k in range(40)] for c in "ab")
+    joined = a[20:] + b[:20]
+    texts = [a, b, a[32:] + b[:8], joined[10:30], ["x"] * 3 + a[5:30] + b[7:33]]
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: [tuple(f) for f in r.factors] for r in substring_dedup.earlier_passages(df).collect()}
+    # Ten words of each source are too few, but document 2 holds the border between them.
+    assert got == {0: [], 1: [], 2: [], 3: [(2, 18, 2, 0)], 4: [(3, 28, 0, 5), (28, 54, 1, 7)]}
+
+
+def test_long_texts_and_texts_that_share_an_id_keep_their_places(spark):
+    passage = " ".join(f"p{k}" for k in range(30))
+    long = " ".join(f"w{k}" for k in range(70_000))
+    rows = [(1, passage), (2, f"{long} {passage} end"), (2, f"start {passage}"), (3, f"{passage} {long}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((r.doc_id, r.n_words, [tuple(s) for s in r.spans]) for r in substring_dedup.earlier_passages(df).collect())
+    assert got == [(1, 30, []), (2, 31, [(1, 31)]), (2, 70_031, [(70_000, 70_030)]), (3, 70_030, [(0, 70_030)])]
+
+
 def test_cut_passages_leave_other_white_space(spark):
     passage = "\n".join(f"w{k}" for k in range(20))
     rows = [(1, passage), (2, f"é\n\tline  two\n{passage}\n    tail\tend\n"), (3, f"{passage} x"), (4, passage), (5, " a\n b"), (6, None)]
