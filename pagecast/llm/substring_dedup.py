@@ -27,6 +27,8 @@ RUN_PHRASES = 2_000_000
 
 #: A stretch of up to 65,536 words of one text, some of whose phrases (``more`` and one) ask a block.
 _ASKER = np.dtype([("id", "<i8"), ("text", "<u4"), ("part", "<u2"), ("more", "<u2")])
+#: A phrase's place in its stretch.
+_OFFSET = np.dtype("<u2")
 #: Words of the text ``owner`` that document ``source`` holds too, from its word ``source_start`` on.
 _FACTOR = np.dtype([("owner", "<u8"), ("source", "<i8"), ("start", "<u4"), ("source_start", "<u4"), ("words", "<u4")])
 
@@ -118,6 +120,21 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
+def _planes(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Binary rows that hold ``values`` between consecutive ``edges``: the first byte of all, then the second.
+
+    High bytes are mostly equal, so the shuffle's compression shrinks them to little.
+    """
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    return pa.array([data[low:high].T.tobytes() for low, high in zip(edges[:-1], edges[1:])], pa.binary())
+
+
+def _from_planes(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """All values in a column of such rows, end to end."""
+    rows = [np.frombuffer(row.as_buffer(), np.uint8).reshape(dtype.itemsize, -1).T for row in column if row.is_valid]
+    return np.ascontiguousarray(np.concatenate(rows)).reshape(-1).view(dtype) if rows else np.zeros(0, dtype=dtype)
+
+
 def _run(
     prints: np.ndarray, place: np.ndarray, row: np.ndarray, ids: np.ndarray, short: np.ndarray, words: int, blocks: int
 ) -> list[pa.RecordBatch]:
@@ -142,7 +159,7 @@ def _run(
     askers["more"] = np.diff(np.append(heads, len(row))) - 1
     starts = np.flatnonzero(_changes(block))
     edges = np.append(starts, len(block))
-    columns = [packed(askers, np.searchsorted(heads, edges)), packed(place.astype(np.uint16), edges), packed(prints, edges)]
+    columns = [_planes(askers, np.searchsorted(heads, edges)), _planes(place.astype(_OFFSET), edges), packed(prints, edges)]
     out.append(pa.RecordBatch.from_arrays([pa.array(block[starts]), *columns], ["block", "askers", "offsets", "phrases"]))
     return [_filled(batch) for batch in out]
 
@@ -158,7 +175,7 @@ def _by_key(key: np.ndarray, factors: np.ndarray, name: str) -> pa.RecordBatch:
     """Factors in one row per key."""
     order = np.argsort(key, kind="stable")
     starts = np.flatnonzero(_changes(key[order]))
-    rows = packed(factors[order], np.append(starts, len(key)))
+    rows = _planes(factors[order], np.append(starts, len(key)))
     return pa.RecordBatch.from_arrays([pa.array(key[order][starts].astype(np.int32)), rows], [name, "factors"])
 
 
@@ -197,11 +214,11 @@ def _known_earlier(block: pa.Table, words: int, homes: int) -> pa.Table:
     """What earlier documents hold of each document, within one block."""
     number = block["block"][0].as_py()
     # Factors that tasks found by themselves came here by their document, so this is their home too.
-    settled = unpacked(block["factors"], _FACTOR)
+    settled = _from_planes(block["factors"], _FACTOR)
     out = [_by_key(np.full(len(settled), number), settled, "home")]
-    askers = unpacked(block["askers"], _ASKER)
+    askers = _from_planes(block["askers"], _ASKER)
     asker = np.repeat(np.arange(len(askers), dtype=np.int32), askers["more"].astype(np.int64) + 1)
-    place = (askers["part"].astype(np.uint32) << 16)[asker] + unpacked(block["offsets"], np.uint16)
+    place = (askers["part"].astype(np.uint32) << 16)[asker] + _from_planes(block["offsets"], _OFFSET)
     ids = askers["id"][asker]
     later, source = _copies(unpacked(block["phrases"], np.uint64), place, ids)
     owner = _owner(askers["id"], askers["text"])[asker[later]]
@@ -212,7 +229,7 @@ def _known_earlier(block: pa.Table, words: int, homes: int) -> pa.Table:
 
 def _parsed(docs: pa.Table, known: pa.Table, extra: int, as_written: bool) -> pa.Table:
     """The documents of one home without the words of their factors."""
-    factors = unpacked(known["factors"], _FACTOR)
+    factors = _from_planes(known["factors"], _FACTOR)
     factors, _ = _grown(*(factors[name] for name in _FACTOR.names))
     factors = factors[np.lexsort((-factors["words"].astype(np.int64), factors["start"], factors["owner"]))]
     owners = np.ascontiguousarray(factors["owner"])
