@@ -52,9 +52,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     The rest of a text keeps its line breaks and indentation.
     """
-    found = earlier_passages(_set_apart(docs), carry=("_row", "text"), as_written=True).filter("n_removed = 0 or n_removed < n_words")
+    apart = _set_apart(docs).withColumn("_has_text", F.col("text").isNotNull())
+    found = earlier_passages(apart, carry=("_row", "_has_text"), as_written=True).filter("n_removed = 0 or n_removed < n_words")
     cut = F.col("n_removed") > 0
-    found = found.withColumn("text", F.when(cut, F.col("kept_text")).otherwise(F.col("text")))
+    found = found.withColumn("text", F.when(F.col("_has_text"), F.col("kept_text")))
     if "n_chars" in docs.columns:
         n_chars = F.when(cut, F.length("text")).otherwise(F.col("_row.n_chars")).cast(docs.schema["n_chars"].dataType)
         found = found.withColumn("_row", F.col("_row").withField("n_chars", n_chars))
