@@ -49,8 +49,9 @@ def new_records(records: DataFrame, seen: DataFrame) -> DataFrame:
 
     Ranges are cut down to the blocks that the records are in, so records and ranges meet block by block.
     """
-    records = records.dropDuplicates(list(LOG_POSITION)).withColumn("_block", _block("log_offset"))
+    records = records.withColumn("_block", _block("log_offset"))
     blocks = records.select("log_partition", "_block").distinct()
+    records = records.dropDuplicates(list(LOG_POSITION))
     touched = (_block("first_offset") <= F.col("_block")) & (_block("last_offset") >= F.col("_block"))
     near = blocks.join(seen.select("log_partition", "first_offset", "last_offset"), "log_partition").filter(touched)
     near = near.select(F.col("log_partition").alias("p"), F.col("_block").alias("b"), "first_offset", "last_offset")

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from pagecast.functions.times import hour_end, parse_event_time
 from pagecast.operators.views import VIEW_KEYS, with_event_hour
+from pagecast.schemas import EVENT_FIELDS
 from pagecast.sources.tables import LOG_POSITION
 
+#: The hour of a record's event, where it was read beforehand for several views.
+EVENT_HOUR = "_event_hour"
+
 
 @dataclass(frozen=True)
 class PartialView:
@@ -33,13 +37,19 @@ class PartialView:
     def keys(self) -> list[str]:
         return VIEW_KEYS[self.name]
 
+    @property
+    def hourly(self) -> bool:
+        return self.keys[0] not in EVENT_FIELDS
+
     def _picked(self, record: Column) -> Column:
         return (F.max if self.last else F.min)(record).alias("picked")
 
     def partial(self, records: DataFrame) -> DataFrame:
         """The partial rows of records, of which there must be one per log position."""
-        if self.keys[0] not in records.columns:
-            records = with_event_hour(records, self.keys[0]).filter(F.col(self.keys[0]).isNotNull())
+        if self.hourly:
+            known = EVENT_HOUR in records.columns
+            records = records.withColumnRenamed(EVENT_HOUR, self.keys[0]) if known else with_event_hour(records, self.keys[0])
+            records = records.filter(F.col(self.keys[0]).isNotNull())
         for c in self.needs:
             records = records.filter(F.col(c).isNotNull())
         if self.only_bots:

@@ -73,28 +73,33 @@ def unknown_bot_domains(records: DataFrame) -> DataFrame:
     return totals.join(known_domains(records), "domain", "left_anti")
 
 
+def _both_states(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each different row of two states of a table: ``_now``, how often the later one has it, and ``_more``,
+    how much oftener than the earlier one."""
+    sides = before.withColumn("_now", F.lit(0)).unionByName(after.withColumn("_now", F.lit(1)))
+    return sides.groupBy(*before.columns).agg(F.sum("_now").alias("_now"), F.sum(2 * F.col("_now") - 1).alias("_more"))
+
+
 def changed_keys(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
     """The keys whose rows differ between two states of a table: added, removed or altered.
 
     Rows are compared whole, nulls equal to nulls, in whatever order; repeated rows count.
     """
-    columns = before.columns
-    sides = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
-    moved = sides.groupBy(*columns).agg(F.sum("_side").alias("_more")).filter("_more <> 0")
-    return moved.select(*keys).distinct()
+    return _both_states(before, after).filter("_more <> 0").select(*keys).distinct()
 
 
 def table_totals(name: str, table: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """One row about a keyed view: ``view``, ``row_count`` and ``page_total``, the sum of its counts (null
     if it counts nothing). With ``before``, an earlier state of it, also ``changed_rows``."""
     count = next((c for c in ("page_count", "pages_by_bots") if c in table.columns), None)
-    total = F.coalesce(F.sum(count), F.lit(0)) if count else F.lit(None)
-    found = table.agg(F.count("*").alias("row_count"), total.cast("long").alias("page_total"))
-    found = found.select(F.lit(name).alias("view"), "row_count", "page_total")
-    if before is None:
-        return found
-    changes = changed_keys(before, table, VIEW_KEYS[name]).agg(F.count("*").alias("changed_rows"))
-    return found.join(changes.withColumn("view", F.lit(name)), "view")
+    times, changes = F.lit(1), []
+    if before is not None:
+        # Both states are read once, for the totals and the comparison together.
+        table, times = _both_states(before, table), F.col("_now")
+        changes = [F.count_distinct(F.when(F.col("_more") != 0, F.struct(*VIEW_KEYS[name]))).alias("changed_rows")]
+    total = F.coalesce(F.sum(F.col(count) * times), F.lit(0)) if count else F.lit(None)
+    found = table.agg(F.coalesce(F.sum(times), F.lit(0)).alias("row_count"), total.cast("long").alias("page_total"), *changes)
+    return found.select(F.lit(name).alias("view"), *found.columns)
 
 
 def unioned(tables: Iterable[DataFrame]) -> DataFrame:

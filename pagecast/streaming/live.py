@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pagecast.operators.coverage import RANGE_KEYS, merge_ranges, new_records, offset_ranges
-from pagecast.operators.partials import PARTIAL_VIEWS
+from pagecast.operators.partials import EVENT_HOUR, PARTIAL_VIEWS
+from pagecast.operators.views import with_event_hour
 from pagecast.schemas import EVENT_SCHEMA
 from pagecast.sources.live import LiveTable
 
@@ -38,7 +39,11 @@ class LiveViews:
 
     def add(self, records: DataFrame, batch_id: int) -> None:
         """Bring all views up to date with a micro-batch."""
-        fresh = new_records(records, self.seen.read(records.sparkSession, before=batch_id)).persist()
+        fresh = new_records(records, self.seen.read(records.sparkSession, before=batch_id))
+        if any(PARTIAL_VIEWS[name].hourly for name in self.tables):
+            # Reading a time costs more than all else about a record, so the views share it.
+            fresh = with_event_hour(fresh, EVENT_HOUR).drop("event_time")
+        fresh = fresh.persist()
         try:
             for name, table in self.tables.items():
                 table.add(PARTIAL_VIEWS[name].partial(fresh), batch_id)

@@ -108,6 +108,15 @@ def test_compaction_removes_only_what_it_wrote(spark, tmp_path):
     assert spark_rows(writer.read(spark, "page_by_id")) == spark_rows(views.page_by_id(log_records(frame)))
 
 
+def test_views_share_the_reading_of_event_times(spark, tmp_path, monkeypatch):
+    frame, _, _ = _split(spark)
+    kept = LiveViews(spark, f"{tmp_path}/views", ["user_activity", "domain_hourly_pages"])
+    read, parse = [], views.parse_event_time
+    monkeypatch.setattr(views, "parse_event_time", lambda text: read.append(text) or parse(text))
+    kept.add(frame, 0)
+    assert len(read) == 1
+
+
 def test_seen_offsets_grow_with_gaps_only(spark, monkeypatch):
     monkeypatch.setattr(coverage, "BLOCK", 8)
     rng = random.Random(1)
