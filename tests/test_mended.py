@@ -113,3 +113,24 @@ def test_a_number_followed_by_a_newline_is_no_hour_count(spark):
     logged = spark.createDataFrame(rows, "request_id long, requested_at timestamp, path string, query string, client string")
     assert {r.request_id: r.valid for r in requests.parse_api_requests(logged).collect()} == {1: False, 2: True}
     assert requests.invalid_requests(logged).collect() == logged.filter("request_id = 1").collect()
+
+
+def test_pages_of_one_busy_user_are_listed_by_many_tasks(spark):
+    # Made-up records of two users, one of whom is asked for 20 times.
+    pages = spark.range(40_000).selectExpr(
+        "cast(id % 2 + 7 as string) user_id", "cast(id as string) page_id", "'T' page_title", "'en.example.org' domain", "false is_bot",
+        "0 log_partition", "id log_offset", "timestamp_seconds(id) log_time",
+    )
+    asked = spark.range(21).selectExpr("id request_id", "concat('/api/pages-by-user/', if(id < 20, 7, 8)) path", "'' query", "timestamp_seconds(id) requested_at")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in plain.items():
+        spark.conf.set(key, value)
+    try:
+        answer = requests.answer_user_page_requests(requests.parse_api_requests(asked), pages)
+        by_task = answer.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()
+        assert sum(r.n for r in by_task) == 420_000
+        assert max(r.n for r in by_task) < 300_000
+        assert answer.select("request_id", "page_id").distinct().count() == 420_000
+    finally:
+        for key in plain:
+            spark.conf.unset(key)
