@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagecast.llm.texts import Words, mix, packed, slices, unpacked
+from pagecast.llm.texts import Words, mix, packed, slices
 
 #: Text whose phrases one index block holds, about 4 million phrases.
 BLOCK_BYTES = 24 << 20
@@ -74,10 +74,10 @@ def earlier_passages(
             rows += batch.num_rows
             many += len(prints)
             if many >= RUN_PHRASES:
-                yield from _run(*map(np.concatenate, zip(*held)), words, blocks)
-                held, rows, many = [], 0, 0
+                yield from _run(held, words, blocks)
+                rows = many = 0
         if many:
-            yield from _run(*map(np.concatenate, zip(*held)), words, blocks)
+            yield from _run(held, words, blocks)
 
     index = docs.select("doc_id", "text").filter("doc_id is not null and text is not null").mapInArrow(
         send, "block int, askers binary, offsets binary, phrases binary, factors binary"
@@ -135,24 +135,32 @@ def _from_planes(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate(rows)).reshape(-1).view(dtype) if rows else np.zeros(0, dtype=dtype)
 
 
-def _run(
-    prints: np.ndarray, place: np.ndarray, row: np.ndarray, ids: np.ndarray, short: np.ndarray, words: int, blocks: int
-) -> list[pa.RecordBatch]:
-    """One task's phrases, sorted for the blocks.
+def _end_to_end(column: pa.ChunkedArray) -> np.ndarray:
+    """All fingerprints in a column of binary rows, copied once."""
+    rows = [np.frombuffer(row.as_buffer(), np.uint64) for row in column if row.is_valid]
+    return np.concatenate(rows) if rows else np.zeros(0, dtype=np.uint64)
+
+
+def _run(held: list[tuple[np.ndarray, ...]], words: int, blocks: int) -> list[pa.RecordBatch]:
+    """One task's phrases, sorted for the blocks. Takes them out of ``held``, so that they are in memory once.
 
     Phrases with an earlier source among the task's own documents do not ask the index. They travel as
     whole factors, spread by document, so a phrase that a third of the corpus shares reaches its
     block once per run.
     """
-    later, source = _copies(prints, place, ids[row])
+    prints, place, row, ids, short = map(np.concatenate, zip(*held))
+    held.clear()
+    shared = _shared(prints)
+    later, source = _copies(shared, prints[shared], place[shared], ids[row[shared]])
     factors, first = _grown(_owner(ids, short)[row[later]], ids[row[source]], place[later], place[source], words)
     out = [_by_key(ids[row[later[first]]] % blocks, factors, "block")]
     asks = np.ones(len(prints), dtype=bool)
     asks[later] = False
+    asks = np.flatnonzero(asks)
+    block = ((prints[asks] >> np.uint64(20)) % np.uint64(blocks)).astype(np.int32)
+    order = np.argsort(block, kind="stable")  # phrases come by row and place
+    asks, block = asks[order], block[order]
     prints, place, row = prints[asks], place[asks], row[asks]
-    block = ((prints >> np.uint64(20)) % np.uint64(blocks)).astype(np.int32)
-    order = np.lexsort((place, row, block))
-    prints, place, row, block = prints[order], place[order], row[order], block[order]
     heads = np.flatnonzero(_changes(block, row, place >> 16))
     askers = np.empty(len(heads), dtype=_ASKER)
     askers["id"], askers["text"], askers["part"] = ids[row[heads]], short[row[heads]], place[heads] >> 16
@@ -161,6 +169,7 @@ def _run(
     edges = np.append(starts, len(block))
     columns = [_planes(askers, np.searchsorted(heads, edges)), _planes(place.astype(_OFFSET), edges), packed(prints, edges)]
     out.append(pa.RecordBatch.from_arrays([pa.array(block[starts]), *columns], ["block", "askers", "offsets", "phrases"]))
+    pa.default_memory_pool().release_unused()
     return [_filled(batch) for batch in out]
 
 
@@ -179,16 +188,27 @@ def _by_key(key: np.ndarray, factors: np.ndarray, name: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(key[order][starts].astype(np.int32)), rows], [name, "factors"])
 
 
-def _copies(prints: np.ndarray, place: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases that a smaller document holds too, and for each the first place in the smallest one."""
-    order = np.argsort(prints)
-    same = ~_changes(prints[order])
-    shared = order[same | np.append(same[1:], False)]
-    shared = shared[np.lexsort((place[shared], ids[shared], prints[shared]))]
-    heads = np.flatnonzero(_changes(prints[shared]))
-    source = np.repeat(shared[heads], np.diff(np.append(heads, len(shared))))
-    later = ids[shared] > ids[source]
-    return shared[later], source[later]
+def _shared(prints: np.ndarray) -> np.ndarray:
+    """Which phrases have a copy. They are sorted by sixteenths of their values, which takes little memory."""
+    found = []
+    part = np.ascontiguousarray(prints).view(np.uint8)[::8] >> 4
+    for k in range(16):
+        own = np.flatnonzero(part == k)
+        values = prints[own]
+        order = np.argsort(values)
+        same = ~_changes(values[order])
+        found.append(own[order[same | np.append(same[1:], False)]])
+    return np.concatenate(found)
+
+
+def _copies(shared: np.ndarray, prints: np.ndarray, place: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the phrases ``shared``, those that a smaller document holds too, and for each the first place
+    in the smallest one."""
+    order = np.lexsort((place, ids, prints))
+    heads = np.flatnonzero(_changes(prints[order]))
+    source = np.repeat(order[heads], np.diff(np.append(heads, len(order))))
+    later = ids[order] > ids[source]
+    return shared[order[later]], shared[source[later]]
 
 
 def _grown(
@@ -217,13 +237,18 @@ def _known_earlier(block: pa.Table, words: int, homes: int) -> pa.Table:
     settled = _from_planes(block["factors"], _FACTOR)
     out = [_by_key(np.full(len(settled), number), settled, "home")]
     askers = _from_planes(block["askers"], _ASKER)
-    asker = np.repeat(np.arange(len(askers), dtype=np.int32), askers["more"].astype(np.int64) + 1)
-    place = (askers["part"].astype(np.uint32) << 16)[asker] + _from_planes(block["offsets"], _OFFSET)
+    prints = _end_to_end(block["phrases"])
+    shared = _shared(prints)
+    prints = prints[shared]
+    # Who asks, and where, is looked up for the shared phrases alone.
+    asker = np.searchsorted(np.cumsum(askers["more"].astype(np.int64) + 1), shared, side="right")
+    place = (askers["part"].astype(np.uint32) << 16)[asker] + _from_planes(block["offsets"], _OFFSET)[shared]
     ids = askers["id"][asker]
-    later, source = _copies(unpacked(block["phrases"], np.uint64), place, ids)
+    later, source = _copies(np.arange(len(shared)), prints, place, ids)
     owner = _owner(askers["id"], askers["text"])[asker[later]]
     factors, first = _grown(owner, ids[source], place[later], place[source], words)
     out.append(_by_key(ids[later[first]] % homes, factors, "home"))
+    pa.default_memory_pool().release_unused()
     return pa.Table.from_batches(out)
 
 

@@ -410,3 +410,26 @@ def test_fingerprints_of_a_large_batch_take_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 80 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_a_block_of_phrases_is_searched_in_little_memory():
+    many = 1_000_000
+    prints = np.random.default_rng(5).integers(0, 1 << 63, many, dtype=np.uint64)
+    prints[-1] = prints[0]
+    askers = np.zeros(many // 1000, dtype=substring_dedup._ASKER)
+    askers["id"], askers["more"] = np.arange(len(askers)), 999
+    columns = {
+        "block": pa.array([0], pa.int32()),
+        "askers": substring_dedup._planes(askers, np.array([0, len(askers)])),
+        "offsets": substring_dedup._planes(np.tile(np.arange(1000, dtype=np.uint16), len(askers)), np.array([0, many])),
+        "phrases": pa.array([prints.tobytes()], pa.binary()),
+        "factors": pa.nulls(1, pa.binary()),
+    }
+    tracemalloc.start()
+    try:
+        found = substring_dedup._known_earlier(pa.table(columns), 13, 1)
+        assert tracemalloc.get_traced_memory()[1] < 24 << 20
+    finally:
+        tracemalloc.stop()
+    factors = substring_dedup._from_planes(found["factors"], substring_dedup._FACTOR)
+    assert factors[["source", "start", "source_start", "words"]].tolist() == [(0, 999, 0, 13)]
