@@ -147,6 +147,23 @@ def test_copies_of_one_text_do_not_meet_in_one_task(spark):
         assert max(Counter(r.task for r in found if r.doc_id in few).values()) < 200
 
 
+def test_strings_of_a_long_text_are_compared_in_little_memory():
+    letters = np.random.default_rng(3).integers(97, 123, 3 << 20, dtype=np.uint8).tobytes().decode()
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [letters, letters[500_000:1_500_000]], "key": [1, 2]})
+    copied = np.zeros(0, dtype=np.int64)
+    tracemalloc.start()
+    try:
+        runs = pa.Table.from_batches(suffix_dedup._runs(batch, 400, 1, {}, copied))
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+        tracemalloc.reset_peak()
+        found = suffix_dedup._repeats(runs, 400, 1, copied)
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
+    left = suffix_dedup._without(pa.Table.from_batches([batch]), found, 400)
+    assert left["spans"].to_pylist() == [[{"start": 500_000, "end": 1_500_000}], [{"start": 0, "end": 1_000_000}]]
+
+
 @given(st.lists(st.lists(st.text("ab", max_size=9).map(str.encode), max_size=6), min_size=1, max_size=5))
 @settings(max_examples=200, deadline=None)
 def test_loser_tree_merges_and_knows_shared_prefixes(lists):
