@@ -18,7 +18,9 @@ import pyarrow as pa
 from pagecast.llm.texts import text_buffer
 
 #: Units that a worker keeps; beyond it the less used half goes.
-KEPT_UNITS = 1_000_000
+KEPT_UNITS = 250_000
+#: Units that are encoded at once.
+NEW_UNITS = 20_000
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[*range(0x09, 0x0E), 0x20]] = True
@@ -110,8 +112,8 @@ class UnitIds:
             self._forget()
         units = distinct.to_pylist()
         new = [u for u in units if u not in self._known]
-        if new:
-            self._learn(new)
+        for at in range(0, len(new), NEW_UNITS):
+            self._learn(new[at : at + NEW_UNITS])
         place = np.fromiter(map(self._known.__getitem__, units), dtype=np.int64, count=len(units))
         self._uses[place] += np.bincount(codes, minlength=len(units))
         at = place[codes]

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from pagecast.llm import decontamination, near_dedup, packing, quality, quality_rules, substring_dedup, suffix_dedup, token_files, toxicity, url_filter
 from pagecast.llm.texts import slices
 from pagecast.llm.tokens import Encoder, encoder, tokenizer_file
+from pagecast.llm.units import UnitIds
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -147,6 +148,18 @@ def test_copies_of_one_text_do_not_meet_in_one_task(spark):
         assert max(Counter(r.task for r in found if r.doc_id in few).values()) < 200
 
 
+def test_units_of_many_distinct_words_are_kept_in_little_memory():
+    units = UnitIds(lambda some: [[int(u)] for u in some])
+    tracemalloc.start()
+    try:
+        for first in range(0, 800_000, 50_000):
+            ids, _ = units.encode(pa.array([" ".join(map(str, range(first, first + 50_000)))]))
+            assert ids.tolist() == list(range(first, first + 50_000))
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_strings_of_a_long_text_are_compared_in_little_memory():
     letters = np.random.default_rng(3).integers(97, 123, 3 << 20, dtype=np.uint8).tobytes().decode()
     batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [letters, letters[500_000:1_500_000]], "key": [1, 2]})
