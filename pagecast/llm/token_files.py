@@ -42,6 +42,34 @@ _SEGMENT = pa.schema(
 )
 
 
+def _joined(values: np.ndarray, width: int) -> np.ndarray:
+    """Rows of ``BLOCK`` values below ``2 ** width`` as rows of bytes, ``width`` bits a value.
+
+    64 values fill ``width`` words of 64 bits. All values at one place of such a stretch are moved at once.
+    """
+    lanes = np.ascontiguousarray(values.reshape(-1, 64).T, dtype=np.uint64)
+    words = np.zeros((width, lanes.shape[1]), dtype="<u8")
+    for k, lane in enumerate(lanes):
+        at, shift = divmod(k * width, 64)
+        words[at] |= lane << np.uint64(shift)
+        if shift + width > 64:
+            words[at + 1] |= lane >> np.uint64(64 - shift)
+    return np.ascontiguousarray(words.T).view(np.uint8).reshape(len(values), -1)
+
+
+def _parted(value: np.ndarray, width: int) -> np.ndarray:
+    """The values that :func:`_joined` made rows of bytes of."""
+    words = np.ascontiguousarray(value.reshape(-1, 8 * width).view("<u8").T)
+    lanes = np.empty((64, words.shape[1]), dtype=np.uint32)
+    for k in range(64):
+        at, shift = divmod(k * width, 64)
+        lane = words[at] >> np.uint64(shift)
+        if shift + width > 64:
+            lane |= words[at + 1] << np.uint64(64 - shift)
+        lanes[k] = lane & np.uint64((1 << width) - 1)
+    return lanes.T.reshape(len(value), BLOCK)
+
+
 def pack_ids(ids: np.ndarray) -> bytes:
     """One segment."""
     n = len(ids)
@@ -57,10 +85,9 @@ def pack_ids(ids: np.ndarray) -> bytes:
     width = np.ceil(np.log2(typical.astype(np.float64) + 1)).astype(np.uint8)
     starts = np.concatenate(([0], np.cumsum(width.astype(np.int64) * (BLOCK // 8))))
     body = np.zeros(int(starts[-1]), dtype=np.uint8)
-    for w in np.unique(width[width > 0]):
+    for w in np.unique(width[width > 0]).tolist():
         rows = np.flatnonzero(width == w)
-        bits = (above[rows][:, :, None] >> np.arange(w, dtype=np.uint32)) & np.uint32(1)
-        value = np.packbits(bits.astype(np.uint8).reshape(len(rows), -1), axis=1, bitorder="little")
+        value = _joined(above[rows] & np.uint32((1 << w) - 1), w)
         body[starts[rows][:, None] + np.arange(value.shape[1])] = value
     high = (above.astype(np.uint64) >> width[:, None]).astype(np.uint32).ravel()
     places = np.flatnonzero(high).astype(np.uint32)
@@ -80,11 +107,9 @@ def unpack_ids(segment: bytes) -> np.ndarray:
     places = np.frombuffer(segment, np.uint8, 4 * exceptions, at := at + size).view("<u4")
     high = np.frombuffer(segment, np.uint8, 4 * exceptions, at + 4 * exceptions).view("<u4")
     above = np.zeros((blocks, BLOCK), dtype=np.uint32)
-    for w in np.unique(width[width > 0]):
+    for w in np.unique(width[width > 0]).tolist():
         rows = np.flatnonzero(width == w)
-        value = body[starts[rows][:, None] + np.arange(int(w) * BLOCK // 8)]
-        bits = np.unpackbits(value, axis=1, bitorder="little").reshape(len(rows), BLOCK, int(w))
-        above[rows] = (bits.astype(np.uint32) << np.arange(w, dtype=np.uint32)).sum(axis=2, dtype=np.uint32)
+        above[rows] = _parted(body[starts[rows][:, None] + np.arange(w * BLOCK // 8)], w)
     above.ravel()[places] |= high << np.repeat(width, BLOCK)[places].astype(np.uint32)
     return (above + least[:, None]).ravel()[:n]
 

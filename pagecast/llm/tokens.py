@@ -10,14 +10,19 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 
 from pagecast.llm.units import UnitIds
 
-# A word of Latin letters with what punctuation ends it: two pieces that the tokenizer never joins.
-_PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
+# A word of Latin letters, which byte-level tokenizers do not split before they merge.
+_PLAIN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# How byte 0xFF is written. No UTF-8 text has it, so no merge does, and it keeps words apart.
+_EDGE = "ÿ"
+#: Words that the model is given at once.
+WORDS_AT_ONCE = 50
 
 
 def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -39,31 +44,36 @@ class Encoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
+        from tokenizers.models import BPE
         from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
         added = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         marks = re.compile(b"|".join(re.escape(t.encode()) for t in added)) if added else None
-        self._bytes = _byte_letters() | {0x0A: "\n"}
-        self._tails: dict[str, list[int]] = {"": []}
-        self._direct = isinstance(self._tokenizer.pre_tokenizer, ByteLevel) and self._tokenizer.normalizer is None
-        self._units = UnitIds(self._unit_ids, marks)
-
-    def _pieces(self, texts: list[str]) -> list[list[int]]:
-        """The ids of texts that the tokenizer does not split, from its model alone. No text has a line break."""
+        self._bytes = _byte_letters() | {0x0A: _EDGE}
         model = self._tokenizer.model
-        written = "\n".join(texts).encode().decode("latin-1").translate(self._bytes).split("\n")
-        return [[t.id for t in model.tokenize(w)] for w in written]
+        direct = isinstance(self._tokenizer.pre_tokenizer, ByteLevel) and self._tokenizer.normalizer is None and isinstance(model, BPE)
+        options = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")
+        direct = direct and not any(getattr(model, option) for option in options)
+        self._edge = self._tokenizer.token_to_id(_EDGE)
+        direct = direct and [t for t in self._tokenizer.get_vocab(with_added_tokens=False) if _EDGE in t] == [_EDGE]
+        self._words = Tokenizer(model) if direct else None
+        self._units = UnitIds(self._unit_ids, marks, signs_apart=direct)
+
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        """The ids of words that the tokenizer does not split, from its model alone. No word has a line break."""
+        groups = ["\n".join(words[at : at + WORDS_AT_ONCE]) + "\n" for at in range(0, len(words), WORDS_AT_ONCE)]
+        written = [g.encode().decode("latin-1").translate(self._bytes) for g in groups]
+        ids = list(chain.from_iterable(e.ids for e in self._words.encode_batch_fast(written, add_special_tokens=False)))
+        ends = np.flatnonzero(np.array(ids, dtype=np.int64) == self._edge).tolist()
+        return [ids[a + 1 : b] for a, b in zip([-1, *ends], ends)]
 
     def _unit_ids(self, units: list[str]) -> list[list[int]]:
-        plain = [_PLAIN.fullmatch(u) if self._direct else None for u in units]
-        words = [m for m in plain if m]
-        tails = {m[2] for m in words} - self._tails.keys()
-        self._tails.update(zip(tails, self._pieces(list(tails)) if tails else []))
-        known = iter(self._pieces([m[1] for m in words]) if words else [])
-        others = [u for u, m in zip(units, plain) if not m]
+        plain = [self._words is not None and _PLAIN.fullmatch(u) is not None for u in units]
+        known = iter(self._word_ids(list(compress(units, plain))))
+        others = [u for u, p in zip(units, plain) if not p]
         whole = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        return [next(known) + self._tails[m[2]] if m else next(whole).ids for m in plain]
+        return [next(known) if p else next(whole).ids for p in plain]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, and where each text's begin (and the last one's end)."""

@@ -2,7 +2,8 @@
 
 Byte-level BPE splits a text before it merges, and never across the place where white space begins or
 where a word with its leading space begins. So a text's ids are those of its units end to end: words
-with a leading space, and what other white space there is. Units recur much more often than texts, so
+with a leading space, and what other white space there is. Many tokenizers never merge letters with what
+follows them either; then a word and its punctuation are units of their own. Units recur much more often than texts, so
 each task encodes a unit once and keeps the answer, up to a bounded number of units.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,11 @@ _WHITE[[*range(0x09, 0x0E), 0x20]] = True
 # U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
 _LEADS = np.zeros(256, dtype=bool)
 _LEADS[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+_LETTERS = np.zeros(256, dtype=bool)
+_LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_SIGNS = np.zeros(256, dtype=bool)
+_SIGNS[0x21:0x7F] = True
+_SIGNS &= ~_LETTERS
 _WIDE = np.array(
     [int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 )
@@ -48,10 +54,20 @@ def _white(data: np.ndarray) -> np.ndarray:
     return white
 
 
-def text_units(column: pa.Array, marks: re.Pattern | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _after_letters(data: np.ndarray) -> np.ndarray:
+    """Where an ASCII digit or punctuation mark follows a Latin letter."""
+    signs = np.flatnonzero(_SIGNS[data[1:]]) + 1
+    last, before = data[signs - 1], data[np.maximum(signs - 2, 0)]
+    # U+00C0 to U+027F are letters, except for the signs of multiplication and division.
+    wide = (before >= 0xC3) & (before <= 0xC9) & (last >= 0x80) & ~((before == 0xC3) & ((last == 0x97) | (last == 0xB7)))
+    return signs[_LETTERS[last] | wide]
+
+
+def text_units(column: pa.Array, marks: re.Pattern | None = None, signs_apart: bool = False) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct units of a string column, the unit at each place, and where each row's begin.
 
-    What ``marks``, a pattern of bytes, matches is a unit of its own, and splits a text in two.
+    What ``marks``, a pattern of bytes, matches is a unit of its own, and splits a text in two. With
+    ``signs_apart``, digits and punctuation after a Latin letter begin a unit.
     """
     data, offsets = text_buffer(column)
     size = len(data)
@@ -60,9 +76,8 @@ def text_units(column: pa.Array, marks: re.Pattern | None = None) -> tuple[pa.Ar
     white = _white(data)
     opens = np.zeros(size + 1, dtype=bool)
     opens[offsets] = True
-    if marks:
-        for found in marks.finditer(data):
-            opens[list(found.span())] = True
+    spans = [m.span() for m in marks.finditer(data)] if marks else []
+    opens[[x for span in spans for x in span]] = True
     opens = opens[:size]
     after_white = np.concatenate(([False], white[:-1])) & ~opens
     words = np.flatnonzero(~white & after_white)
@@ -71,6 +86,11 @@ def text_units(column: pa.Array, marks: re.Pattern | None = None) -> tuple[pa.Ar
     opens |= white & ~after_white
     opens[words[last != 0x20]] = True
     opens[words - np.where(last < 0x80, 1, np.where(data[np.maximum(words - 2, 0)] == 0xC2, 2, 3))] = True
+    if signs_apart:
+        opens[_after_letters(data)] = True
+        for start, end in spans:
+            opens[start + 1 : end] = False
+        opens[offsets[offsets < size]] = True
     starts = np.flatnonzero(opens)
     edges = np.append(starts, size)
     coded = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(edges), pa.py_buffer(data)).dictionary_encode()
@@ -80,8 +100,8 @@ def text_units(column: pa.Array, marks: re.Pattern | None = None) -> tuple[pa.Ar
 class UnitIds:
     """Encodes texts by their units. ``encode`` gives the ids of each of a list of units."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], marks: re.Pattern | None = None, most: int = KEPT_UNITS):
-        self._encode, self._marks, self._most = encode, marks, most
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], marks: re.Pattern | None = None, most: int = KEPT_UNITS, signs_apart: bool = False):
+        self._encode, self._marks, self._most, self._signs_apart = encode, marks, most, signs_apart
         self._known: dict[str, int] = {}
         self._edges = np.zeros(1, dtype=np.int64)
         self._ids = np.zeros(0, dtype=np.uint32)
@@ -107,16 +127,17 @@ class UnitIds:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, and where each text's begin (and the last one's end)."""
-        distinct, codes, first = text_units(column, self._marks)
+        distinct, codes, first = text_units(column, self._marks, self._signs_apart)
         if len(self._known) > self._most:
             self._forget()
         units = distinct.to_pylist()
-        new = [u for u in units if u not in self._known]
+        place = np.fromiter(map(self._known.get, units, repeat(-1)), dtype=np.int64, count=len(units))
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self._known) + np.arange(len(new))
         for at in range(0, len(new), NEW_UNITS):
-            self._learn(new[at : at + NEW_UNITS])
-        place = np.fromiter(map(self._known.__getitem__, units), dtype=np.int64, count=len(units))
+            self._learn([units[k] for k in new[at : at + NEW_UNITS].tolist()])
         self._uses[place] += np.bincount(codes, minlength=len(units))
-        at = place[codes]
-        sizes = self._edges[at + 1] - self._edges[at]
+        # Sizes and first places of the distinct units are looked up once; texts then refer to these.
+        sizes = np.diff(self._edges)[place][codes]
         ends = np.concatenate(([0], np.cumsum(sizes)))
-        return self._ids[np.arange(ends[-1]) + np.repeat(self._edges[at] - ends[:-1], sizes)], ends[first]
+        return self._ids[np.arange(ends[-1]) + np.repeat(self._edges[place][codes] - ends[:-1], sizes)], ends[first]

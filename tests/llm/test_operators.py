@@ -160,6 +160,17 @@ def test_units_of_many_distinct_words_are_kept_in_little_memory():
         tracemalloc.stop()
 
 
+def test_a_word_is_encoded_once_whatever_punctuation_follows(monkeypatch):
+    # Made-up words, one of which ends in a letter of two bytes.
+    some = [" ".join(f"{word}{sign}" for word in ("tree", "allé") for sign in (".", "...", "!?", "%%", "1", "", "'s"))]
+    own = Encoder(tokenizer_file())
+    asked, ask = [], own._units._encode
+    monkeypatch.setattr(own._units, "_encode", lambda units: asked.extend(units) or ask(units))
+    ids, _ = own.encode(pa.array(some))
+    assert ids.tolist() == Tokenizer.from_file(tokenizer_file()).encode(some[0], add_special_tokens=False).ids
+    assert sorted(asked) == sorted(["tree", " tree", " allé", ".", "...", "!?", "%%", "1", "'s"])
+
+
 def test_strings_of_a_long_text_are_compared_in_little_memory():
     letters = np.random.default_rng(3).integers(97, 123, 3 << 20, dtype=np.uint8).tobytes().decode()
     batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [letters, letters[500_000:1_500_000]], "key": [1, 2]})
