@@ -134,3 +134,17 @@ def test_pages_of_one_busy_user_are_listed_by_many_tasks(spark):
     finally:
         for key in plain:
             spark.conf.unset(key)
+
+
+def test_active_users_of_many_requests_are_listed_by_many_tasks(spark):
+    # Made-up records: 10 users in each of 48 hours, and 20 requests for all these hours.
+    pages = spark.range(480).selectExpr(
+        "cast(id % 10 as string) user_id", "'N' user_name", "cast(id as string) page_id", "0 log_partition", "id log_offset",
+        "timestamp_seconds(id) log_time", "date_format(timestamp_seconds(int(id / 10) * 3600), \"yyyy-MM-dd'T'HH:mm:ss'Z'\") created_at",
+    )
+    asked = spark.range(20).selectExpr("id request_id", "'/api/active-users' path", "'hours=48' query", "timestamp_seconds(49 * 3600) requested_at")
+    answer = requests.answer_active_users_requests(requests.parse_api_requests(asked), pages)
+    by_task = answer.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()
+    assert sum(r.n for r in by_task) == 9_600
+    assert max(r.n for r in by_task) < 6_000
+    assert answer.select("request_id", "time_window_start", "id").distinct().count() == 9_600
